@@ -25,6 +25,34 @@ from linetally.session import ensure_checkpointing
 _ROW_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
+def _fixed_order(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Sorted rows tagged with partition and row ids, checkpointed so the
+    layout stays the same for every later pass (and survives lost
+    executors)."""
+    ensure_checkpointing(df.sparkSession)
+    ordered = df.orderBy(*order)
+    tagged = ordered.select("*", F.spark_partition_id().alias("_part"),
+                            F.monotonically_increasing_id().alias("_row"))
+    return tagged.checkpoint(eager=True)
+
+
+def _partition_starts(fixed: DataFrame, weight: Column) -> DataFrame:
+    """Per partition, the total weight of all earlier partitions.
+
+    The collected table has one row per partition, so its size is bounded
+    by the partition count, not by the data; it is broadcast back.
+    """
+    spark = fixed.sparkSession
+    sums = sorted((r["_part"], r["_w"]) for r in
+                  fixed.groupBy("_part").agg(F.sum(weight).alias("_w")).collect())
+    starts, running = [], 0
+    for part, w in sums:
+        starts.append((part, running))
+        running += w or 0
+    schema = T.StructType([T.StructField("_part", T.IntegerType()), T.StructField("_start", T.LongType())])
+    return F.broadcast(spark.createDataFrame(starts, schema))
+
+
 def with_positions(df: DataFrame, order: Sequence[Column], tiebreak: Sequence[str] = (),
                    pos_col: str = "pos") -> DataFrame:
     """``df`` with a 1-based global position in ``order`` (then ``tiebreak``).
@@ -32,27 +60,28 @@ def with_positions(df: DataFrame, order: Sequence[Column], tiebreak: Sequence[st
     The tie-break columns only balance the sort; they are kept in the
     output so a caller can drop them.
     """
-    spark = df.sparkSession
-    ensure_checkpointing(spark)
-    ordered = df.orderBy(*order, *[F.col(c).asc() for c in tiebreak])
-    tagged = ordered.select("*", F.spark_partition_id().alias("_part"),
-                            F.monotonically_increasing_id().alias("_row"))
-    fixed = tagged.checkpoint(eager=True)
-    # One row per partition: bounded by the partition count, not the data.
-    counts = sorted((r["_part"], r["_n"]) for r in
-                    fixed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).collect())
-    starts, running = [], 0
-    for part, n in counts:
-        starts.append((part, running))
-        running += n
-    offsets = spark.createDataFrame(starts, T.StructType([T.StructField("_part", T.IntegerType()),
-                                                          T.StructField("_start", T.LongType())]))
+    fixed = _fixed_order(df, [*order, *[F.col(c).asc() for c in tiebreak]])
     in_part = F.col("_row") - F.shiftleft(F.col("_part").cast("bigint"), _ROW_BITS)
-    return (fixed.join(F.broadcast(offsets), "_part")
+    return (fixed.join(_partition_starts(fixed, F.lit(1)), "_part")
             .withColumn(pos_col, F.col("_start") + in_part + 1)
             .drop("_part", "_row", "_start"))
 
 
+def running_total(df: DataFrame, order: Sequence[Column], weight: str, out_col: str) -> DataFrame:
+    """``df`` with ``out_col``: the sum of ``weight`` over all rows up to and
+    including this one in ``order``.
+
+    Within a partition the sum is a window over the partition's own rows,
+    which already sit in one task; the partition's start comes from the
+    totals of earlier partitions.
+    """
+    fixed = _fixed_order(df, order)
+    w = Window.partitionBy("_part").orderBy("_row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (fixed.join(_partition_starts(fixed, F.col(weight)), "_part")
+            .withColumn(out_col, F.col("_start") + F.sum(weight).over(w))
+            .drop("_part", "_row", "_start"))
+
+
 def top_n(df: DataFrame, n: int, order: Sequence[Column], columns: Sequence[str],
           pos_col: str = "pos") -> DataFrame:
     """The first ``n`` rows in ``order`` with their positions 1..n.
