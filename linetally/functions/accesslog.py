@@ -76,64 +76,61 @@ def time_local(toks: Column) -> Column:
     return F.when(complete(toks), F.substring(token(toks, 3), 2, 1 << 30))
 
 
-def wall_clock_parts(time_text: Column) -> dict[str, Column]:
-    """Year, month, day, hour, minute and second of ``d/Mon/yyyy:HH:mm:ss``.
-
-    All parts are NULL unless the text has that exact shape, names a real
-    calendar date and a real time of day. Month names are matched without
-    regard to case.
+def wall_clock(time_text: Column) -> Column:
+    """``d/Mon/yyyy:HH:mm:ss`` as TIMESTAMP_NTZ, NULL unless the text has
+    exactly that shape and names a real calendar date and time of day.
+    Month names are matched without regard to case.
     """
-    def grp(i: int) -> Column:
-        return F.regexp_extract(time_text, WALL_CLOCK, i)
+    parts = F.split(time_text, "[/:]", -1)
+
+    def num(i: int) -> Column:
+        return F.get(parts, i).try_cast("int")
+
+    month = F.array_position(F.array(*[F.lit(x) for x in MONTHS]), F.lower(F.get(parts, 1))).cast("int")
+    return F.when(time_text.rlike(WALL_CLOCK) & (num(5) < 60),
+                  F.try_make_timestamp_ntz(num(2), month, num(0), num(3), num(4), num(5)))
 
-    shaped = time_text.rlike(WALL_CLOCK)
-    y = grp(3).try_cast("int")
-    m = F.array_position(F.array(*[F.lit(x) for x in MONTHS]), F.lower(grp(2))).cast("int")
-    d = grp(1).try_cast("int")
-    hh = grp(4).try_cast("int")
-    mi = grp(5).try_cast("int")
-    ss = grp(6).try_cast("int")
-    month_ok = (m >= 1) & (y >= 1)
-    first_of_month = F.when(month_ok, F.make_date(y, F.when(month_ok, m).otherwise(1), F.lit(1)))
-    ok = (shaped & month_ok & (d >= 1) & (d <= F.dayofmonth(F.last_day(first_of_month)))
-          & (hh < 24) & (mi < 60) & (ss < 60))
-    ok = F.coalesce(ok, F.lit(False))
-    return {k: F.when(ok, v) for k, v in
-            {"year": y, "month": m, "day": d, "hour": hh, "minute": mi, "second": ss}.items()}
+
+def wall_text(ts: Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` of a zone-free timestamp.
+
+    Casting TIMESTAMP_NTZ to text never consults the session zone, whereas
+    ``date_format`` and ``date_trunc`` go through it and move wall-clock
+    times that fall in a daylight-saving gap.
+    """
+    return ts.cast("string")
 
 
-def event_time(parts: dict[str, Column]) -> Column:
-    """Wall-clock time as TIMESTAMP_NTZ, NULL when unreadable."""
-    return F.try_make_timestamp_ntz(parts["year"], parts["month"], parts["day"],
-                                    parts["hour"], parts["minute"], parts["second"])
+def hour_bucket(ts: Column) -> Column:
+    """``yyyyMMddHH`` of a zone-free timestamp."""
+    return F.regexp_replace(F.substring(wall_text(ts), 1, 13), "[- ]", "")
 
 
-def hour_bucket(parts: dict[str, Column]) -> Column:
-    """``yyyyMMddHH`` of the wall-clock time."""
-    return F.when(parts["hour"].isNotNull(),
-                  F.format_string("%04d%02d%02d%02d", parts["year"], parts["month"], parts["day"], parts["hour"]))
+def hour_of_day(ts: Column) -> Column:
+    return F.substring(wall_text(ts), 12, 2)
 
 
-def hour_of_day(parts: dict[str, Column]) -> Column:
-    return F.when(parts["hour"].isNotNull(), F.format_string("%02d", parts["hour"]))
+def hour_start(ts: Column) -> Column:
+    """The zone-free timestamp truncated to its hour."""
+    return F.concat(F.substring(wall_text(ts), 1, 13), F.lit(":00:00")).try_cast("timestamp_ntz")
 
 
-def calendar_day(parts: dict[str, Column]) -> Column:
-    return F.when(parts["day"].isNotNull(), F.make_date(parts["year"], parts["month"], parts["day"]))
+def calendar_day(ts: Column) -> Column:
+    return ts.cast("date")
 
 
 def zone_offset_seconds(zone_token: Column) -> Column:
     """Seconds east of UTC from a ``+hhmm]`` token, NULL when it does not read."""
-    sign = F.when(F.regexp_extract(zone_token, ZONE, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    hh = F.regexp_extract(zone_token, ZONE, 2).try_cast("int")
-    mm = F.regexp_extract(zone_token, ZONE, 3).try_cast("int")
+    sign = F.when(F.substring(zone_token, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    hh = F.substring(zone_token, 2, 2).try_cast("int")
+    mm = F.substring(zone_token, 4, 2).try_cast("int")
     return F.when(zone_token.rlike(ZONE), sign * (hh * 3600 + mm * 60))
 
 
-def instant(parts: dict[str, Column], zone_token: Column) -> Column:
-    """The UTC instant of a wall-clock time and its zone offset (TIMESTAMP)."""
-    wall_seconds = (F.unix_date(calendar_day(parts)).cast("bigint") * 86400
-                    + parts["hour"] * 3600 + parts["minute"] * 60 + parts["second"])
+def instant(ts: Column, zone_token: Column) -> Column:
+    """The UTC instant (TIMESTAMP) of a zone-free wall-clock time and its zone token."""
+    wall_seconds = (F.unix_date(ts.cast("date")).cast("bigint") * 86400
+                    + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts))
     return F.timestamp_seconds(wall_seconds - zone_offset_seconds(zone_token))
 
 

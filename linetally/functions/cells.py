@@ -26,12 +26,18 @@ def render(cell: Column) -> Column:
     kind = cell["kind"]
     return F.coalesce(
         F.when(kind == "boolean", F.lower(cell["flag"].cast("string")))
-        .when(kind == "date", F.date_format(cell["ts"], "yyyy/MM/dd HH:mm:ss"))
+        .when(kind == "date", _slashed(cell["ts"]))
         .when(kind == "number", cell["number"].cast("string"))
         .when(kind == "text", cell["text"]),
         F.lit(""))
 
 
+def _slashed(ts: Column) -> Column:
+    """``yyyy/MM/dd HH:mm:ss`` built from the zone-free text of the timestamp."""
+    text = ts.cast("string")
+    return F.concat(F.replace(F.substring(text, 1, 10), F.lit("-"), F.lit("/")), F.substring(text, 11, 9))
+
+
 def cell_at(cells: Column, col: int) -> Column:
     """The stored cell of column ``col``, or NULL when it was not stored."""
     return F.get(F.filter(cells, lambda c: c["col"] == col), 0)

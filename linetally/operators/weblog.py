@@ -33,28 +33,36 @@ def parse_access_log(lines: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame
     caller does not select are pruned by the optimizer, so a report pays
     only for the fields it uses.
     """
-    tok = lines.select("file", "offset", *extra, "line", al.tokens("line").alias("_t"))
+    # The token array and the wall-clock time are each computed once per row
+    # behind a one-element explode. Filters on derived fields cannot be
+    # pushed below a generator, so they test the computed values instead of
+    # repeating the split (or the time parse) once per predicate.
+    tok = lines.select("file", "offset", *extra, "line", F.explode(F.array(al.tokens("line"))).alias("_t"))
     t = F.col("_t")
-    parts = al.wall_clock_parts(al.time_local(t))
     referer = al.field(t, 10)
-    return tok.select(
+    fields = tok.select(
         "file", "offset", *extra, "line",
         al.field(t, 0).alias("remote_addr"),
         al.field(t, 1).alias("remote_user"),
         al.time_local(t).alias("time_local"),
+        al.field(t, 4).alias("zone"),
         al.field(t, 6).alias("request"),
         al.status(t).alias("status"),
         al.bytes_sent(t).alias("body_bytes_sent"),
         referer.alias("http_referer"),
         al.user_agent(t).alias("http_user_agent"),
         al.is_valid(t).alias("valid"),
-        al.event_time(parts).alias("event_time"),
-        al.hour_bucket(parts).alias("hour"),
-        al.referer_domain(referer).alias("referer_domain"),
-        al.calendar_day(parts).alias("day"),
-        al.hour_of_day(parts).alias("hour_of_day"),
         al.complete(t).alias("complete"),
-        al.instant(parts, al.field(t, 4)).alias("instant"),
+    )
+    ts = F.col("event_time")
+    timed = fields.select("*", F.explode(F.array(al.wall_clock(F.col("time_local")))).alias("event_time"))
+    return timed.select(
+        "*",
+        al.hour_bucket(ts).alias("hour"),
+        al.referer_domain(F.col("http_referer")).alias("referer_domain"),
+        al.calendar_day(ts).alias("day"),
+        al.hour_of_day(ts).alias("hour_of_day"),
+        al.instant(ts, F.col("zone")).alias("instant"),
     )
 
 
