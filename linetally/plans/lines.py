@@ -61,26 +61,29 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.score_quantiles(parsed_scores(spark, data_dir))
 
 
-TOTALS_ORDER = [F.col("total").desc(), F.col("name").asc()]
+def totals_order() -> list:
+    """Total descending, then name by code point."""
+    return [F.col("total").desc(), F.col("name").asc()]
 
 
 def totals_by_value_desc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every parsed total, largest first, ties by name; copies and ties kept."""
-    ranked = with_positions(parsed_totals(spark, data_dir), TOTALS_ORDER, ("file", "offset"))
+    ranked = with_positions(parsed_totals(spark, data_dir), totals_order(), ("file", "offset"))
     return ranked.select("pos", "name", "total")
 
 
 def top_totals(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    head = top_n(parsed_totals(spark, data_dir), n, TOTALS_ORDER, ["name", "total"])
+    head = top_n(parsed_totals(spark, data_dir), n, totals_order(), ["name", "total"])
     return head.select(F.col("pos").cast("bigint"), "name", "total")
 
 
-PAIR_ORDER = [F.col("first").asc(), F.col("second").asc()]
+def pair_order() -> list:
+    return [F.col("first").asc(), F.col("second").asc()]
 
 
 def int_pairs_secondary_sort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Integer pairs by first then second, numerically, duplicates kept."""
-    ranked = with_positions(parsed_int_pairs(spark, data_dir), PAIR_ORDER, ("file", "offset"))
+    ranked = with_positions(parsed_int_pairs(spark, data_dir), pair_order(), ("file", "offset"))
     return ranked.select("pos", "first", "second")
 
 
@@ -100,7 +103,7 @@ def write_int_pairs_partitioned_sort(spark: SparkSession, data_dir: str, out_dir
 def distinct_text_pairs_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (text, integer) pairs by key code points, then value."""
     pairs = parsed_text_pairs(spark, data_dir).select("first", "second").distinct()
-    return with_positions(pairs, PAIR_ORDER).select("pos", "first", "second")
+    return with_positions(pairs, pair_order()).select("pos", "first", "second")
 
 
 def grouped_pair_values(spark: SparkSession, data_dir: str) -> DataFrame:
