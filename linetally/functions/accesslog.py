@@ -29,8 +29,8 @@ MIN_TOKENS = 12
 # English three-letter month abbreviations, January first.
 MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
 
-# d/Mon/yyyy:HH:mm:ss and nothing else around it.
-WALL_CLOCK = r"^([0-9]{1,2})/([A-Za-z]{3})/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+# dd/Mon/yyyy:HH:mm:ss and nothing else around it (a one-digit day is padded first).
+PADDED_WALL_CLOCK = r"^[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 # Zone token: +hhmm or -hhmm followed by the closing bracket.
 ZONE = r"^([+-])([0-9]{2})([0-9]{2})\]$"
@@ -80,15 +80,21 @@ def wall_clock(time_text: Column) -> Column:
     """``d/Mon/yyyy:HH:mm:ss`` as TIMESTAMP_NTZ, NULL unless the text has
     exactly that shape and names a real calendar date and time of day.
     Month names are matched without regard to case.
+
+    A one-digit day is padded so every field sits at a fixed position; one
+    regular expression checks the shape and plain substrings do the rest.
     """
-    parts = F.split(time_text, "[/:]", -1)
+    padded = F.when(F.length(time_text) == 19, F.concat(F.lit("0"), time_text)).otherwise(time_text)
+    shaped = padded.rlike(PADDED_WALL_CLOCK)
+    at = F.instr(F.lit("".join(MONTHS)), F.lower(F.substring(padded, 4, 3)))
+    month = F.when(at % 3 == 1, ((at + 2) / 3).cast("int"))
 
-    def num(i: int) -> Column:
-        return F.get(parts, i).try_cast("int")
+    def num(pos: int, width: int) -> Column:
+        return F.substring(padded, pos, width).try_cast("int")
 
-    month = F.array_position(F.array(*[F.lit(x) for x in MONTHS]), F.lower(F.get(parts, 1))).cast("int")
-    return F.when(time_text.rlike(WALL_CLOCK) & (num(5) < 60),
-                  F.try_make_timestamp_ntz(num(2), month, num(0), num(3), num(4), num(5)))
+    second = num(19, 2)
+    return F.when(shaped & (second < 60),
+                  F.try_make_timestamp_ntz(num(8, 4), month, num(1, 2), num(13, 2), num(16, 2), second))
 
 
 def wall_text(ts: Column) -> Column:

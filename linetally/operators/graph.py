@@ -24,7 +24,7 @@ from linetally.operators.ordering import top_n_per_group
 from linetally.operators.parsing import parse_lines
 from linetally.session import ensure_checkpointing
 
-PAIR_BLOCK = 1024
+PAIR_BLOCK = 256
 
 
 def adjacency(lines: DataFrame) -> DataFrame:
@@ -37,8 +37,8 @@ def pairs_within(df: DataFrame, keys: Sequence[str], items: str, block: int = PA
                  a: str = "person_a", b: str = "person_b") -> DataFrame:
     """Every pair (x[i], x[j]), i < j, of each row's sorted distinct ``items``.
 
-    A row with at most ``block`` items expands inside its own task. A longer
-    row is cut into blocks of ``block`` items; each pair of blocks (I <= J)
+    Rows are first spread over tasks by a hash of their keys. A row with at
+    most ``block`` items expands inside its task. A longer row is cut into blocks of ``block`` items; each pair of blocks (I <= J)
     becomes one row carrying its two slices, those rows are spread over
     tasks by a shuffle, and each task expands its block pairs. The shuffle
     moves about d * d / block items for a list of d items, against d * d / 2
@@ -48,7 +48,11 @@ def pairs_within(df: DataFrame, keys: Sequence[str], items: str, block: int = PA
     d = F.size(arr)
     keep = [*keys]
 
-    small = df.where(d <= block).select(*keep, F.posexplode(items).alias("_i", a), arr.alias("_arr"))
+    # Lists are spread over tasks before expanding: the output grows with the
+    # square of a list's length, so where a list sits matters more than how
+    # the input happened to be split.
+    small = (df.where(d <= block).repartition(*[F.col(k) for k in keep])
+             .select(*keep, F.posexplode(items).alias("_i", a), arr.alias("_arr")))
     small = small.select(*keep, a, F.explode(F.slice("_arr", F.col("_i") + 2, F.lit(block))).alias(b))
 
     big = df.where(d > block).select(*keep, arr.alias("_arr"), F.ceil(d / F.lit(block)).cast("int").alias("_nb"))

@@ -24,14 +24,14 @@ RECORD_COLUMNS = ["file", "offset", "remote_addr", "remote_user", "time_local",
                   "referer_domain"]
 
 
-def parse_access_log(lines: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+def parse_access_log(lines: DataFrame, extra: tuple[str, ...] = (), with_time: bool = True) -> DataFrame:
     """Typed log records, one per input row, invalid lines kept and flagged.
 
-    Adds, besides the record columns, ``day`` (wall-clock date),
-    ``hour_of_day`` (two digits), ``complete`` (at least 12 tokens),
-    ``instant`` (UTC time from the zone offset) and ``zone``. Columns a
-    caller does not select are pruned by the optimizer, so a report pays
-    only for the fields it uses.
+    Adds, besides the record columns, ``complete`` (at least 12 tokens) and
+    ``zone``; with ``with_time`` also ``event_time``, ``hour``, ``day``
+    (wall-clock date), ``hour_of_day`` (two digits) and ``instant`` (UTC
+    time from the zone offset). Reports that use no time leave it out, and
+    columns a caller does not select are pruned by the optimizer.
     """
     # The token array and the wall-clock time are each computed once per row
     # behind a one-element explode. Filters on derived fields cannot be
@@ -53,13 +53,15 @@ def parse_access_log(lines: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame
         al.user_agent(t).alias("http_user_agent"),
         al.is_valid(t).alias("valid"),
         al.complete(t).alias("complete"),
+        al.referer_domain(referer).alias("referer_domain"),
     )
+    if not with_time:
+        return fields
     ts = F.col("event_time")
     timed = fields.select("*", F.explode(F.array(al.wall_clock(F.col("time_local")))).alias("event_time"))
     return timed.select(
         "*",
         al.hour_bucket(ts).alias("hour"),
-        al.referer_domain(F.col("http_referer")).alias("referer_domain"),
         al.calendar_day(ts).alias("day"),
         al.hour_of_day(ts).alias("hour_of_day"),
         al.instant(ts, F.col("zone")).alias("instant"),

@@ -21,7 +21,7 @@ SKETCH_RSD = 0.01
 
 
 def approx_page_visitors(spark: SparkSession, data_dir: str, rsd: float = SKETCH_RSD) -> DataFrame:
-    valid = parsed_lines(spark, data_dir).where("valid")
+    valid = parsed_lines(spark, data_dir, with_time=False).where("valid")
     return valid.groupBy("request").agg(F.approx_count_distinct("remote_addr", rsd).cast("bigint").alias("visitors"))
 
 
@@ -38,7 +38,8 @@ def heavy_hitter_addresses(spark: SparkSession, data_dir: str, share: float = 0.
     number, taken from the per-address counts.
     """
     ensure_checkpointing(spark)
-    valid = one_per_key(parsed_lines(spark, data_dir).where("valid").select("file", "offset", "remote_addr"))
+    valid = one_per_key(parsed_lines(spark, data_dir, with_time=False).where("valid")
+                        .select("file", "offset", "remote_addr"))
     counts = valid.groupBy("remote_addr").agg(F.count(F.lit(1)).alias("hits")).checkpoint(eager=True)
     total = counts.agg(F.sum("hits")).first()[0] or 0
     return counts.where(F.col("hits") >= F.lit(share * total))

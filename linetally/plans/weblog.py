@@ -17,8 +17,11 @@ from linetally.sources.tables import one_per_key, read_access_lines, read_table
 from linetally.sources.text import write_text
 
 
-def parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return wl.parse_access_log(read_access_lines(spark, data_dir).select("file", "offset", "line"))
+def parsed_lines(spark: SparkSession, data_dir: str, with_time: bool = True) -> DataFrame:
+    """Parsed access lines; ``with_time=False`` skips reading the times for
+    reports that group on no time."""
+    return wl.parse_access_log(read_access_lines(spark, data_dir).select("file", "offset", "line"),
+                               with_time=with_time)
 
 
 def tracked_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,16 +39,16 @@ def deduplicated_access_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def valid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return wl.valid_requests(parsed_lines(spark, data_dir))
+    return wl.valid_requests(parsed_lines(spark, data_dir, with_time=False))
 
 
 def tracked_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    views = wl.tracked_views(parsed_lines(spark, data_dir), tracked_pages(spark, data_dir), ())
+    views = wl.tracked_views(parsed_lines(spark, data_dir, with_time=False), tracked_pages(spark, data_dir), ())
     return wl.page_views(views)
 
 
 def tracked_page_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
-    views = wl.tracked_views(parsed_lines(spark, data_dir), tracked_pages(spark, data_dir))
+    views = wl.tracked_views(parsed_lines(spark, data_dir, with_time=False), tracked_pages(spark, data_dir))
     return wl.page_visitors(views)
 
 
@@ -54,15 +57,15 @@ def hourly_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_agent_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return wl.hits_by(parsed_lines(spark, data_dir), "http_user_agent", "agent")
+    return wl.hits_by(parsed_lines(spark, data_dir, with_time=False), "http_user_agent", "agent")
 
 
 def referer_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return wl.hits_by(parsed_lines(spark, data_dir), "http_referer", "referer")
+    return wl.hits_by(parsed_lines(spark, data_dir, with_time=False), "http_referer", "referer")
 
 
 def referer_domain_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return wl.hits_by(parsed_lines(spark, data_dir), "referer_domain", "domain")
+    return wl.hits_by(parsed_lines(spark, data_dir, with_time=False), "referer_domain", "domain")
 
 
 def hour_of_day_hits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,17 +98,17 @@ def hourly_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_pages(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
-    hits = wl.hits_by(parsed_lines(spark, data_dir), "request")
+    hits = wl.hits_by(parsed_lines(spark, data_dir, with_time=False), "request")
     return top_n(hits, n, [F.col("hits").desc(), F.col("request").asc()], ["request", "hits"])
 
 
 def top_referer_domains(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    hits = wl.hits_by(parsed_lines(spark, data_dir), "referer_domain", "domain")
+    hits = wl.hits_by(parsed_lines(spark, data_dir, with_time=False), "referer_domain", "domain")
     return top_n(hits, n, [F.col("hits").desc(), F.col("domain").asc()], ["domain", "hits"])
 
 
 def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = one_per_key(parsed_lines(spark, data_dir).where("complete").select("file", "offset", "status"))
+    lines = one_per_key(parsed_lines(spark, data_dir, with_time=False).where("complete").select("file", "offset", "status"))
     return wl.count_by(lines, "status", "lines")
 
 
@@ -120,14 +123,14 @@ def hourly_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bytes_by_page(spark: SparkSession, data_dir: str) -> DataFrame:
-    valid = wl.valid_requests(parsed_lines(spark, data_dir), ("request", "body_bytes_sent"))
+    valid = wl.valid_requests(parsed_lines(spark, data_dir, with_time=False), ("request", "body_bytes_sent"))
     return valid.groupBy("request").agg(F.count(F.lit(1)).alias("hits"),
                                         F.count("body_bytes_sent").alias("bytes_known"),
                                         F.sum("body_bytes_sent").alias("bytes"))
 
 
 def referer_page_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    views = wl.tracked_views(parsed_lines(spark, data_dir), tracked_pages(spark, data_dir),
+    views = wl.tracked_views(parsed_lines(spark, data_dir, with_time=False), tracked_pages(spark, data_dir),
                              (F.col("referer_domain").alias("domain"),))
     return wl.count_by(views, ["domain", "page"], "hits")
 
@@ -171,7 +174,7 @@ def labeled_client_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def human_tracked_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    views = wl.tracked_views(parsed_lines(spark, data_dir), tracked_pages(spark, data_dir))
+    views = wl.tracked_views(parsed_lines(spark, data_dir, with_time=False), tracked_pages(spark, data_dir))
     robots = checked_broadcast(client_labels(spark, data_dir).where("is_robot").select("remote_addr").distinct())
     human = views.join(robots, "remote_addr", "left_anti")
     return human.groupBy("page").agg(F.count(F.lit(1)).alias("views"),
