@@ -44,13 +44,20 @@ def score(line: Column | str) -> dict[str, Column]:
     return {"outcome": outcome, "name": F.get(t, 0), "score": value}
 
 
-def measure(line: Column | str) -> dict[str, Column]:
-    fields = F.filter(F.split(col(line), "\t", -1), lambda x: x != "")
+def measure(line: Column | str, sep: str = "\t") -> dict[str, Column]:
+    """Name and 64-bit total; ``sep`` (tab by default) may be overridden for
+    files written with another single-character separator."""
+    fields = F.filter(F.split(col(line), _literal_pattern(sep), -1), lambda x: x != "")
     total = parse_bigint(F.trim(F.get(fields, 1)))
     outcome = F.when(total.isNull(), MALFORMED).otherwise(OK)
     return {"outcome": outcome, "name": F.get(fields, 0), "total": total}
 
 
+def _literal_pattern(sep: str) -> str:
+    """A regular expression matching ``sep`` literally."""
+    return "".join("\\" + ch if not ch.isalnum() else ch for ch in sep)
+
+
 def int_pair(line: Column | str) -> dict[str, Column]:
     t = white_tokens(line)
     first = parse_int(F.get(t, 0))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from linetally.operators.ordering import top_n_per_group
 from linetally.operators.parsing import parse_lines
-from linetally.session import ensure_checkpointing
+from linetally.session import materialize
 
 PAIR_BLOCK = 256
 
@@ -192,14 +192,15 @@ def components(adj: DataFrame, max_rounds: int = 200) -> DataFrame:
     Alternating large-star and small-star rounds (Kiveris et al., 2014)
     shrink every component to a star around its smallest id in a
     logarithmic number of rounds. Each round is a few aggregations and
-    joins; the edge set is checkpointed between rounds so lineage stays
+    joins; the edge set is written to the checkpoint folder between rounds so lineage stays
     short and a lost executor recomputes one round at most.
     """
-    ensure_checkpointing(adj.sparkSession)
-    e = undirected_listing_edges(adj).checkpoint(eager=True)
+    e = materialize(undirected_listing_edges(adj), "component-edges")
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint(eager=True)
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
+        nxt = materialize(_small_star(_large_star(e)), "component-edges")
+        changed = (nxt.withColumn("_new", F.lit(True)).join(e.withColumn("_old", F.lit(True)), ["hi", "lo"],
+                                                               "full_outer")
+                   .where(F.col("_new").isNull() | F.col("_old").isNull()).limit(1).count())
         e = nxt
         if changed == 0:
             break
@@ -235,11 +236,10 @@ def hops_from(adj: DataFrame, source: str, max_rounds: int = 10_000) -> DataFram
     """Breadth-first hop counts from ``source`` over undirected listing edges.
 
     One round per hop: the frontier joins the edge list and unvisited
-    neighbours become the next frontier. Visited nodes are checkpointed
-    each round.
+    neighbours become the next frontier. Frontier and visited nodes are
+    written to the checkpoint folder each round.
     """
-    ensure_checkpointing(adj.sparkSession)
-    nbrs = undirected(undirected_listing_edges(adj)).checkpoint(eager=True)
+    nbrs = materialize(undirected(undirected_listing_edges(adj)), "hop-edges")
     spark = adj.sparkSession
     present = people(adj).where(F.col("person") == source).limit(1).count() > 0
     if not present:
@@ -251,10 +251,10 @@ def hops_from(adj: DataFrame, source: str, max_rounds: int = 10_000) -> DataFram
                    .select(F.col("nbr").alias("person")).distinct()
                    .join(visited, "person", "left_anti")
                    .select("person", F.lit(hop).alias("hops")))
-        frontier = reached.checkpoint(eager=True)
+        frontier = materialize(reached, "hop-frontier")
         if frontier.limit(1).count() == 0:
             break
-        visited = visited.unionByName(frontier).checkpoint(eager=True)
+        visited = materialize(visited.unionByName(frontier), "hop-visited")
     return visited
 
 
@@ -269,16 +269,16 @@ def pagerank(adj: DataFrame, damping: float = 0.85, tol: float = 1e-7, max_iter:
     change falls below ``tol``.
     """
     spark = adj.sparkSession
-    ensure_checkpointing(spark)
     e = edges(adj)
     outdeg = e.groupBy("owner").agg(F.count(F.lit(1)).alias("_out"))
     nodes = (people(adj).join(outdeg.withColumnRenamed("owner", "person"), "person", "left")
-             .select("person", F.col("_out").isNull().alias("_dangling")).checkpoint(eager=True))
+             .select("person", F.col("_out").isNull().alias("_dangling")))
+    nodes = materialize(nodes, "rank-nodes")
     n, dangling_count = nodes.agg(F.count(F.lit(1)), F.count(F.when(F.col("_dangling"), True))).first()
     if n == 0:
         return spark.createDataFrame([], "person string, rank double")
-    links = e.join(outdeg, "owner").checkpoint(eager=True)
-    ranks = nodes.select("person", "_dangling", F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
+    links = materialize(e.join(outdeg, "owner"), "rank-links")
+    ranks = materialize(nodes.select("person", "_dangling", F.lit(1.0 / n).alias("rank")), "rank")
     dangling = dangling_count / n
     for _ in range(max_iter):
         contrib = (links.join(ranks.select(F.col("person").alias("owner"), "rank"), "owner")
@@ -286,8 +286,8 @@ def pagerank(adj: DataFrame, damping: float = 0.85, tol: float = 1e-7, max_iter:
                    .agg(F.sum(F.col("rank") / F.col("_out")).alias("_in")))
         base = (1.0 - damping) / n + damping * dangling / n
         new = (nodes.join(contrib, "person", "left")
-               .select("person", "_dangling", (F.lit(base) + damping * F.coalesce("_in", F.lit(0.0))).alias("rank"))
-               .checkpoint(eager=True))
+               .select("person", "_dangling", (F.lit(base) + damping * F.coalesce("_in", F.lit(0.0))).alias("rank")))
+        new = materialize(new, "rank")
         delta, dangling = (new.join(ranks.select("person", F.col("rank").alias("_old")), "person")
                            .agg(F.sum(F.abs(F.col("rank") - F.col("_old"))),
                                 F.coalesce(F.sum(F.when(F.col("_dangling"), F.col("rank"))), F.lit(0.0)))

@@ -2,8 +2,8 @@
 
 A total order over a big table is a range exchange followed by a parallel
 sort; no single task ever holds the whole table. Positions (1, 2, 3 ...)
-come from that sorted layout: the sorted rows are checkpointed so the
-sampled range bounds cannot change between passes, each partition's row
+come from that sorted layout: the sorted rows are written once to the
+checkpoint folder so the sampled range bounds cannot change between passes, each partition's row
 count is taken (one small row per partition), and a row's position is the
 count of all earlier partitions plus its index inside its own partition.
 
@@ -20,20 +20,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linetally.session import ensure_checkpointing
+from linetally.session import materialize
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
 def _fixed_order(df: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Sorted rows tagged with partition and row ids, checkpointed so the
+    """Sorted rows tagged with partition and row ids, written once so the
     layout stays the same for every later pass (and survives lost
     executors)."""
-    ensure_checkpointing(df.sparkSession)
     ordered = df.orderBy(*order)
     tagged = ordered.select("*", F.spark_partition_id().alias("_part"),
                             F.monotonically_increasing_id().alias("_row"))
-    return tagged.checkpoint(eager=True)
+    return materialize(tagged, "sorted")
 
 
 def _partition_starts(fixed: DataFrame, weight: Column) -> DataFrame:

@@ -23,16 +23,28 @@ DIALECT_COLUMNS = {
 }
 
 
-def parse_lines(lines: DataFrame, dialect: str) -> DataFrame:
-    exprs = DIALECTS[dialect]("line")
-    return lines.select("file", "offset", "line", exprs["outcome"].alias("outcome"),
+def parse_lines(lines: DataFrame, dialect: str, strict: bool = False, **options) -> DataFrame:
+    """Every line with its ``outcome`` and the dialect's columns.
+
+    ``options`` go to the dialect (``sep`` for ``measure``). With ``strict``
+    the job fails on the first malformed line, naming its file and offset,
+    instead of setting it aside.
+    """
+    exprs = DIALECTS[dialect]("line", **options)
+    outcome = exprs["outcome"]
+    if strict:
+        outcome = F.when(outcome == MALFORMED,
+                         F.raise_error(F.concat(F.lit(f"malformed {dialect} line at "), F.col("file"), F.lit(":"),
+                                                F.col("offset").cast("string")))).otherwise(outcome)
+    return lines.select("file", "offset", "line", outcome.alias("outcome"),
                         *[exprs[c].alias(c) for c in DIALECT_COLUMNS[dialect]])
 
 
-def parsed(lines: DataFrame, dialect: str) -> DataFrame:
+def parsed(lines: DataFrame, dialect: str, strict: bool = False, **options) -> DataFrame:
     """Rows of the lines that parse: ``file, offset`` and the dialect's columns."""
     cols = [c for c in DIALECT_COLUMNS[dialect] if c != "tokens"]
-    return parse_lines(lines, dialect).where(F.col("outcome") == OK).select("file", "offset", *cols)
+    return (parse_lines(lines, dialect, strict, **options).where(F.col("outcome") == OK)
+            .select("file", "offset", *cols))
 
 
 def quarantined(lines: DataFrame, dialect: str, source: str) -> DataFrame:

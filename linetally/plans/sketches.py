@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.plans.weblog import LOG_RECORDS_SQL, parsed_lines
-from linetally.session import ensure_checkpointing
+from linetally.session import materialize
 from linetally.sources.tables import one_per_key
 
 # Relative standard deviation of the sketch; 1% keeps 95% of estimates
@@ -37,10 +37,9 @@ def heavy_hitter_addresses(spark: SparkSession, data_dir: str, share: float = 0.
     lines cost one small row per task); the threshold needs the total, one
     number, taken from the per-address counts.
     """
-    ensure_checkpointing(spark)
     valid = one_per_key(parsed_lines(spark, data_dir, with_time=False).where("valid")
                         .select("file", "offset", "remote_addr"))
-    counts = valid.groupBy("remote_addr").agg(F.count(F.lit(1)).alias("hits")).checkpoint(eager=True)
+    counts = materialize(valid.groupBy("remote_addr").agg(F.count(F.lit(1)).alias("hits")), "address-hits")
     total = counts.agg(F.sum("hits")).first()[0] or 0
     return counts.where(F.col("hits") >= F.lit(share * total))
 

@@ -1,8 +1,8 @@
 """Where jobs keep intermediate data.
 
-Jobs that must cut lineage (positions over a sorted table, incremental
-state, staged stream input) write to the shared folder the cluster names in
-``spark.checkpoint.dir``. The setting is read from the session and never
+Jobs that must cut lineage (positions over a sorted table, iterative graph
+rounds, incremental state, staged stream input) write to the shared folder
+the cluster names in ``spark.checkpoint.dir``. The setting is read from the session and never
 invented here: a machine-local fallback would break on a cluster, where an
 executor that is lost takes its local disk with it.
 """
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -27,6 +27,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint root and read it back.
+
+    This cuts lineage like ``checkpoint()`` but computes the plan a single
+    time (an eager checkpoint runs it once to count and again to write),
+    stores it columnar and compressed, and lets later reads prune columns.
+    The folder is new for every call.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ensure_checkpointing(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` write under ``spark.checkpoint.dir``."""
     checkpoint_root(spark)

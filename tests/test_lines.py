@@ -111,3 +111,19 @@ def test_quantiles_lie_within_rank_error(spark):
     assert r.scores == 1000
     assert abs(r.p50 - 500) <= 0.01 * 1000 + 1
     assert abs(r.p90 - 900) <= 0.01 * 1000 + 1
+
+
+def test_measure_separator_override(spark):
+    # The bundled sample of named totals separates with spaces, not tabs.
+    df = lines_df(spark, ["Ford 403640  ", "Buick 296183  "])
+    assert parsed(df, "measure").count() == 0
+    got = {r.name: r.total for r in parsed(df, "measure", sep=" ").collect()}
+    assert got == {"Ford": 403640, "Buick": 296183}
+
+
+def test_strict_mode_fails_on_malformed_line(spark):
+    import pytest
+    df = lines_df(spark, ["a 1", "b x"])
+    assert parsed(df, "score").count() == 1
+    with pytest.raises(Exception, match="malformed score line"):
+        parsed(df, "score", strict=True).collect()
