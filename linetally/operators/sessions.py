@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linetally.session import materialize
+
 GAP_SECONDS = 30 * 60
 BUCKET_SECONDS = 3600
 
@@ -42,6 +44,9 @@ def sessionize(events: DataFrame, gap: int = GAP_SECONDS, bucket: int = BUCKET_S
             .withColumn("_loc", F.sum("_brk").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)) - 1)
             .withColumn("_loc_start", F.last(F.when(F.col("_brk") == 1, F.col("_t")), ignorenulls=True).over(
                 in_bucket.rowsBetween(Window.unboundedPreceding, 0))))
+    # Written once: both the bucket summaries and the final labelling read
+    # these rows, and recomputing them would parse and shuffle the log twice.
+    ev = materialize(ev, "session-lines")
 
     summary = ev.groupBy("remote_addr", "_b").agg(
         F.max("_loc").alias("_last_loc"),
