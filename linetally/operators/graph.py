@@ -17,11 +17,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from linetally.operators.ordering import top_n_per_group
 from linetally.operators.parsing import parse_lines
+from linetally.operators.partitioning import spread
 from linetally.session import materialize
 
 PAIR_BLOCK = 256
@@ -51,7 +52,7 @@ def pairs_within(df: DataFrame, keys: Sequence[str], items: str, block: int = PA
     # Lists are spread over tasks before expanding: the output grows with the
     # square of a list's length, so where a list sits matters more than how
     # the input happened to be split.
-    small = (df.where(d <= block).repartition(*[F.col(k) for k in keep])
+    small = (spread(df.where(d <= block), *keep)
              .select(*keep, F.posexplode(items).alias("_i", a), arr.alias("_arr")))
     small = small.select(*keep, a, F.explode(F.slice("_arr", F.col("_i") + 2, F.lit(block))).alias(b))
 
@@ -61,7 +62,7 @@ def pairs_within(df: DataFrame, keys: Sequence[str], items: str, block: int = PA
     big = big.select(*keep, "_bi", "_bj",
                      F.slice("_arr", F.col("_bi") * block + 1, F.lit(block)).alias("_sa"),
                      F.slice("_arr", F.col("_bj") * block + 1, F.lit(block)).alias("_sb"))
-    big = big.repartition(*[F.col(k) for k in keep], "_bi", "_bj")
+    big = spread(big, *keep, "_bi", "_bj")
     same = (big.where(F.col("_bi") == F.col("_bj"))
             .select(*keep, F.posexplode("_sa").alias("_i", a), "_sa")
             .select(*keep, a, F.explode(F.slice("_sa", F.col("_i") + 2, F.lit(block))).alias(b)))
@@ -258,15 +259,17 @@ def hops_from(adj: DataFrame, source: str, max_rounds: int = 10_000) -> DataFram
     return visited
 
 
-def pagerank(adj: DataFrame, damping: float = 0.85, tol: float = 1e-7, max_iter: int = 300) -> DataFrame:
+def pagerank(adj: DataFrame, damping: float = 0.85, tol: float = 1e-5, max_iter: int = 300) -> DataFrame:
     """PageRank over distinct listings, dangling mass spread evenly.
 
     Ranks live in a table of one row per node; each iteration joins ranks to
     out-edges, sums contributions per target (combined map-side, so a
     celebrity listed by many owners is summed by many tasks) and adds the
-    teleport and dangling shares. One small aggregate per iteration yields
-    the L1 change and the next dangling mass; iteration stops when the
-    change falls below ``tol``.
+    teleport and dangling shares. The largest relative change among ranks
+    above 1/(10N) and the next dangling mass are observed while the new
+    ranks are written, so an iteration is one job. Iteration stops when that
+    change falls below ``tol``; with damping 0.85 the remaining error is
+    then below about 6 * tol relative.
     """
     spark = adj.sparkSession
     e = edges(adj)
@@ -280,20 +283,25 @@ def pagerank(adj: DataFrame, damping: float = 0.85, tol: float = 1e-7, max_iter:
     links = materialize(e.join(outdeg, "owner"), "rank-links")
     ranks = materialize(nodes.select("person", "_dangling", F.lit(1.0 / n).alias("rank")), "rank")
     dangling = dangling_count / n
+    floor = 1.0 / (10 * n)
     for _ in range(max_iter):
         contrib = (links.join(ranks.select(F.col("person").alias("owner"), "rank"), "owner")
                    .groupBy(F.col("friend").alias("person"))
                    .agg(F.sum(F.col("rank") / F.col("_out")).alias("_in")))
         base = (1.0 - damping) / n + damping * dangling / n
-        new = (nodes.join(contrib, "person", "left")
-               .select("person", "_dangling", (F.lit(base) + damping * F.coalesce("_in", F.lit(0.0))).alias("rank")))
-        new = materialize(new, "rank")
-        delta, dangling = (new.join(ranks.select("person", F.col("rank").alias("_old")), "person")
-                           .agg(F.sum(F.abs(F.col("rank") - F.col("_old"))),
-                                F.coalesce(F.sum(F.when(F.col("_dangling"), F.col("rank"))), F.lit(0.0)))
-                           .first())
-        ranks = new
-        if delta < tol:
+        step = (nodes.join(contrib, "person", "left")
+                .join(ranks.select("person", F.col("rank").alias("_old")), "person")
+                .select("person", "_dangling", "_old",
+                        (F.lit(base) + damping * F.coalesce("_in", F.lit(0.0))).alias("rank")))
+        seen = Observation()
+        step = step.observe(seen, F.max(F.when(F.col("_old") >= floor,
+                                              F.abs(F.col("rank") - F.col("_old")) / F.col("_old")))
+                            .alias("change"),
+                            F.coalesce(F.sum(F.when(F.col("_dangling"), F.col("rank"))), F.lit(0.0))
+                            .alias("dangling"))
+        ranks = materialize(step.select("person", "_dangling", "rank"), "rank")
+        change, dangling = seen.get["change"], seen.get["dangling"]
+        if change is None or change < tol:
             break
     return ranks.select("person", "rank")
 
@@ -307,7 +315,7 @@ def recommendations(adj: DataFrame, k: int = 5) -> DataFrame:
     top-k is cut inside each map task before the final shuffle.
     """
     e = edges(adj)
-    first = e.select(F.col("owner").alias("person"), F.col("friend").alias("via"))
+    first = spread(e.select(F.col("owner").alias("person"), F.col("friend").alias("via")), "person")
     second = e.select(F.col("owner").alias("via"), F.col("friend").alias("suggestion"))
     cand = (first.join(second, "via").where(F.col("person") != F.col("suggestion"))
             .groupBy("person", "suggestion").agg(F.count(F.lit(1)).alias("score")))
