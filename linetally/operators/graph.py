@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linetally.operators.ordering import top_n_per_group
@@ -265,11 +265,12 @@ def pagerank(adj: DataFrame, damping: float = 0.85, tol: float = 1e-5, max_iter:
     Ranks live in a table of one row per node; each iteration joins ranks to
     out-edges, sums contributions per target (combined map-side, so a
     celebrity listed by many owners is summed by many tasks) and adds the
-    teleport and dangling shares. The largest relative change among ranks
-    above 1/(10N) and the next dangling mass are observed while the new
-    ranks are written, so an iteration is one job. Iteration stops when that
-    change falls below ``tol``; with damping 0.85 the remaining error is
-    then below about 6 * tol relative.
+    teleport and dangling shares. Each written iteration keeps the previous
+    rank beside the new one, so the largest relative change among ranks
+    above 1/(10N) and the next dangling mass come from one small aggregate
+    over that table. Iteration stops when the change falls below ``tol``;
+    with damping 0.85 the remaining error is then below about 6 * tol
+    relative.
     """
     spark = adj.sparkSession
     e = edges(adj)
@@ -281,7 +282,8 @@ def pagerank(adj: DataFrame, damping: float = 0.85, tol: float = 1e-5, max_iter:
     if n == 0:
         return spark.createDataFrame([], "person string, rank double")
     links = materialize(e.join(outdeg, "owner"), "rank-links")
-    ranks = materialize(nodes.select("person", "_dangling", F.lit(1.0 / n).alias("rank")), "rank")
+    ranks = materialize(nodes.select("person", "_dangling", F.lit(None).cast("double").alias("_old"),
+                                     F.lit(1.0 / n).alias("rank")), "rank")
     dangling = dangling_count / n
     floor = 1.0 / (10 * n)
     for _ in range(max_iter):
@@ -293,14 +295,10 @@ def pagerank(adj: DataFrame, damping: float = 0.85, tol: float = 1e-5, max_iter:
                 .join(ranks.select("person", F.col("rank").alias("_old")), "person")
                 .select("person", "_dangling", "_old",
                         (F.lit(base) + damping * F.coalesce("_in", F.lit(0.0))).alias("rank")))
-        seen = Observation()
-        step = step.observe(seen, F.max(F.when(F.col("_old") >= floor,
-                                              F.abs(F.col("rank") - F.col("_old")) / F.col("_old")))
-                            .alias("change"),
-                            F.coalesce(F.sum(F.when(F.col("_dangling"), F.col("rank"))), F.lit(0.0))
-                            .alias("dangling"))
-        ranks = materialize(step.select("person", "_dangling", "rank"), "rank")
-        change, dangling = seen.get["change"], seen.get["dangling"]
+        ranks = materialize(step, "rank")
+        change, dangling = ranks.agg(
+            F.max(F.when(F.col("_old") >= floor, F.abs(F.col("rank") - F.col("_old")) / F.col("_old"))),
+            F.coalesce(F.sum(F.when(F.col("_dangling"), F.col("rank"))), F.lit(0.0))).first()
         if change is None or change < tol:
             break
     return ranks.select("person", "rank")
