@@ -72,6 +72,38 @@ def pairs_within(df: DataFrame, keys: Sequence[str], items: str, block: int = PA
     return small.unionByName(same).unionByName(cross)
 
 
+def pairs_of_members(df: DataFrame, group: str, member: str, block: int = PAIR_BLOCK,
+                     a: str = "person_a", b: str = "person_b") -> DataFrame:
+    """Every pair (x, y), x < y, of distinct members within each group,
+    without ever gathering a whole group into one row.
+
+    Members are hashed into ceil(size / block) buckets per group, each
+    bucket collected as a sorted array of about ``block`` members. Every
+    pair of buckets (I <= J) of a group is one row, spread over tasks, and
+    expands into the pairs between (or within) its two buckets. A group as
+    large as a third of all rows thus costs many bounded rows, not one huge
+    one.
+    """
+    sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_size"))
+    nb = F.greatest(F.ceil(F.col("_size") / F.lit(block)), F.lit(1)).cast("bigint")
+    bucketed = (df.join(sizes, group)
+                .select(group, member, F.pmod(F.xxhash64(member), nb).alias("_k"), nb.alias("_nb")))
+    buckets = (bucketed.groupBy(group, "_k", "_nb")
+               .agg(F.array_sort(F.collect_list(member)).alias("_m")))
+    left = buckets.select(group, F.col("_k").alias("_i"), F.col("_m").alias("_x"))
+    right = buckets.select(group, F.col("_k").alias("_j"), F.col("_m").alias("_y"))
+    pairs = spread(left.join(right, group).where(F.col("_i") <= F.col("_j")), group, "_i", "_j")
+    same = (pairs.where(F.col("_i") == F.col("_j"))
+            .select(group, F.posexplode("_x").alias("_p", a), "_x")
+            .select(group, a, F.explode(F.slice("_x", F.col("_p") + 2, F.greatest(F.size("_x"), F.lit(1))))
+                    .alias(b)))
+    cross = (pairs.where(F.col("_i") < F.col("_j"))
+             .select(group, F.explode("_x").alias("_u"), "_y")
+             .select(group, "_u", F.explode("_y").alias("_v"))
+             .select(group, F.least("_u", "_v").alias(a), F.greatest("_u", "_v").alias(b)))
+    return same.unionByName(cross)
+
+
 def friend_pairs(adj: DataFrame) -> DataFrame:
     """(file, offset, person_a, person_b, owner) for every friend pair of a line."""
     pairs = pairs_within(adj, ["file", "offset", "owner"], "friends")
@@ -135,8 +167,7 @@ def undirected(pairs: DataFrame, a: str = "lo", b: str = "hi") -> DataFrame:
 def mutual_friends(adj: DataFrame) -> DataFrame:
     """Per pair, the distinct ids that are mutual friends of both."""
     mutual = undirected(mutual_edges(edges(adj)))
-    lists = mutual.groupBy("node").agg(F.array_sort(F.collect_list("nbr")).alias("mutuals"))
-    pairs = pairs_within(lists, ["node"], "mutuals")
+    pairs = pairs_of_members(mutual, "node", "nbr")
     return pairs.groupBy("person_a", "person_b").agg(join_sorted(F.collect_list("node")).alias("common"))
 
 
@@ -159,7 +190,8 @@ def triangles(adj: DataFrame) -> DataFrame:
 
     Each mutual edge is oriented from the endpoint of lower (degree, id) to
     the higher one, so every vertex keeps at most about sqrt(2m) outgoing
-    edges. Pairs of a vertex's outgoing neighbours are wedges; a wedge
+    edges. Pairs of a vertex's outgoing neighbours (bucketed, never gathered
+    into one row) are wedges; a wedge
     closed by a mutual edge is a triangle, found exactly once at its lowest
     vertex.
     """
@@ -170,9 +202,7 @@ def triangles(adj: DataFrame) -> DataFrame:
               .join(deg.select(F.col("node").alias("nbr"), F.col("deg").alias("nbr_deg")), "nbr"))
     lower_first = ((F.col("deg") < F.col("nbr_deg"))
                    | ((F.col("deg") == F.col("nbr_deg")) & (F.col("node") < F.col("nbr"))))
-    out_lists = (ranked.where(lower_first).groupBy("node")
-                 .agg(F.array_sort(F.collect_list("nbr")).alias("outs")))
-    wedges = pairs_within(out_lists, ["node"], "outs", a="v", b="w")
+    wedges = pairs_of_members(ranked.where(lower_first).select("node", "nbr"), "node", "nbr", a="v", b="w")
     closed = wedges.join(m, (F.col("v") == F.col("lo")) & (F.col("w") == F.col("hi")), "left_semi")
     members = closed.select(F.explode(F.array("node", "v", "w")).alias("person"))
     counts = members.groupBy("person").agg(F.count(F.lit(1)).alias("triangles"))

@@ -126,3 +126,12 @@ def test_recommendations_rank_by_shared_friends(spark):
     got = [(r.person, r.pos, r.suggestion, r.score) for r in
            g.recommendations(_adj(spark, lines)).where(F.col("person") == "p").orderBy("pos").collect()]
     assert got == [("p", 1, "q", 2), ("p", 2, "r", 1)]
+
+
+def test_bucketed_member_pairs_equal_all_pairs(spark):
+    rows = [(grp, str(m)) for grp in ("big", "small") for m in range(57 if grp == "big" else 3)] + [("one", "x")]
+    df = spark.createDataFrame(rows, "grp string, member string")
+    got = sorted(tuple(r) for r in g.pairs_of_members(df, "grp", "member", block=8).collect())
+    want = sorted((grp, *sorted((x, y))) for grp in ("big", "small", "one")
+                  for x, y in itertools.combinations([m for k, m in rows if k == grp], 2))
+    assert got == want
