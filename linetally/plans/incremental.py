@@ -35,12 +35,13 @@ def upsert_hourly_hits(spark: SparkSession, lines: DataFrame, state_dir: str,
     def version(batch: str) -> str:
         return ledger.path("hours", batch)
 
-    def step(batch: str, batch_lines: DataFrame, before: list[str]) -> None:
+    def step(batch: str, batch_lines: DataFrame, before: list[str], files: list[str]) -> None:
         parsed = wl.parse_access_log(batch_lines.select("file", "offset", "line"))
         valid = one_per_key(parsed.where("valid").select("file", "offset", "hour"))
-        fresh = valid.join(ledger.seen(before, KEY_SCHEMA), ["file", "offset"], "left_anti")
+        seen = ledger.seen(before, KEY_SCHEMA, files)
+        fresh = valid.join(seen, ["file", "offset"], "left_anti")
         ledger.record_seen(batch, fresh)
-        delta = (spark.read.schema("file string, offset bigint, hour string").parquet(ledger.path("seen", batch))
+        delta = (spark.read.schema("offset bigint, hour string, file string").parquet(ledger.path("seen", batch))
                  .groupBy("hour").agg(F.count(F.lit(1)).alias("delta")))
         prev = (spark.read.schema(HITS_SCHEMA).parquet(version(before[-1])) if before
                 else spark.createDataFrame([], HITS_SCHEMA))
@@ -67,11 +68,13 @@ def ingest_access_log(spark: SparkSession, lines: DataFrame, state_dir: str,
     """
     ledger = BatchLedger(spark, state_dir)
 
-    def step(batch: str, batch_lines: DataFrame, before: list[str]) -> None:
+    def step(batch: str, batch_lines: DataFrame, before: list[str], files: list[str]) -> None:
         parsed = wl.access_log_table(wl.parse_access_log(batch_lines.select("file", "offset", "line")))
-        fresh = parsed.join(ledger.seen(before, KEY_SCHEMA), ["file", "offset"], "left_anti")
+        seen = ledger.seen(before, KEY_SCHEMA, files)
+        fresh = parsed.join(seen, ["file", "offset"], "left_anti")
         fresh.write.mode("overwrite").parquet(ledger.path("table", batch))
-        ledger.record_seen(batch, spark.read.schema(KEY_SCHEMA).parquet(ledger.path("table", batch)))
+        ledger.record_seen(batch, spark.read.schema(KEY_SCHEMA).parquet(ledger.path("table", batch))
+                           .select("file", "offset"))
 
     done = run_batches(ledger, lines, step, max_batches)
     if not done:
