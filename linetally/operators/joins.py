@@ -21,8 +21,3 @@ def checked_broadcast(side: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Da
     if side.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(side)
     return side
-
-
-def join_side(big: DataFrame, side: DataFrame, on, how: str = "inner",
-              max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    return big.join(checked_broadcast(side, max_rows), on, how)

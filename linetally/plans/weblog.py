@@ -194,10 +194,6 @@ def hourly_line_sample(spark: SparkSession, data_dir: str, fraction: float = 0.0
     return one_per_key(parsed.where(u < fraction).select("file", "offset", "hour", "line"))
 
 
-def hourly_visitor_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return wl.valid_requests(parsed_lines(spark, data_dir), ("hour", "remote_addr"))
-
-
 
 # Reference SQL (DuckDB dialect) stating what the reports return, over the
 # input tables registered as views under their own names. Tests compare the

@@ -2,8 +2,8 @@
 
 Jobs that must cut lineage (positions over a sorted table, iterative graph
 rounds, incremental state, staged stream input) write to the shared folder
-the cluster names in ``spark.checkpoint.dir``. The setting is read from the session and never
-invented here: a machine-local fallback would break on a cluster, where an
+the cluster names in ``spark.checkpoint.dir``. The setting is read from the
+session and never invented here: a machine-local fallback would break on a cluster, where an
 executor that is lost takes its local disk with it.
 """
 
@@ -15,13 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if current is None and configured:
-        sc.setCheckpointDir(configured)
-        current = sc.getCheckpointDir()
-    root = configured or current
+    """The shared folder named by ``spark.checkpoint.dir`` (or the one the
+    SparkContext was given); an error when neither is set."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
     return root.rstrip("/")
@@ -40,11 +36,6 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def ensure_checkpointing(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` write under ``spark.checkpoint.dir``."""
-    checkpoint_root(spark)
-
-
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder path under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/linetally/{purpose}-{uuid.uuid4().hex}"
