@@ -3,8 +3,8 @@
 Jobs that must cut lineage (positions over a sorted table, iterative graph
 rounds, incremental state, staged stream input) write to the shared folder
 the cluster names in ``spark.checkpoint.dir``. The setting is read from the
-session and never invented here: a machine-local fallback would break on a cluster, where an
-executor that is lost takes its local disk with it.
+session and never invented here: a machine-local fallback would break on a
+cluster, where an executor that is lost takes its local disk with it.
 """
 
 from __future__ import annotations
