@@ -1,9 +1,11 @@
 """Approximate and heavy-hitter reports over the access log.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``), a mergeable
-sketch combined map-side, so neither the de-duplication of re-sent lines nor
-an exact distinct shuffle is needed: copies carry the same address and do
-not change a distinct count.
+Distinct counts use HyperLogLog sketches (``hll_sketch_agg``), merged
+map-side, so neither the de-duplication of re-sent lines nor an exact
+distinct shuffle is needed: copies carry the same address and do not change
+a distinct count. These sketches start as a short list of hashes and grow
+to a fixed 2^lg_k registers only for large groups, which keeps the many
+paths requested a handful of times (unique query strings) cheap.
 """
 
 from __future__ import annotations
@@ -15,19 +17,23 @@ from linetally.plans.weblog import LOG_RECORDS_SQL, parsed_lines
 from linetally.session import materialize
 from linetally.sources.tables import one_per_key
 
-# Relative standard deviation of the sketch; 1% keeps 95% of estimates
-# within about 2% and small counts exact in the sketch's sparse form.
-SKETCH_RSD = 0.01
+# log2 of the sketch's register count: 4096 registers give a relative
+# standard error of about 1.6%, and small groups stay exact in list form.
+SKETCH_LG_K = 12
 
 
-def approx_page_visitors(spark: SparkSession, data_dir: str, rsd: float = SKETCH_RSD) -> DataFrame:
+def distinct_estimate(column: str, lg_k: int = SKETCH_LG_K):
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k)).cast("bigint")
+
+
+def approx_page_visitors(spark: SparkSession, data_dir: str, lg_k: int = SKETCH_LG_K) -> DataFrame:
     valid = parsed_lines(spark, data_dir, with_time=False).where("valid")
-    return valid.groupBy("request").agg(F.approx_count_distinct("remote_addr", rsd).cast("bigint").alias("visitors"))
+    return valid.groupBy("request").agg(distinct_estimate("remote_addr", lg_k).alias("visitors"))
 
 
-def approx_hourly_visitors(spark: SparkSession, data_dir: str, rsd: float = SKETCH_RSD) -> DataFrame:
+def approx_hourly_visitors(spark: SparkSession, data_dir: str, lg_k: int = SKETCH_LG_K) -> DataFrame:
     valid = parsed_lines(spark, data_dir).where("valid")
-    return valid.groupBy("hour").agg(F.approx_count_distinct("remote_addr", rsd).cast("bigint").alias("visitors"))
+    return valid.groupBy("hour").agg(distinct_estimate("remote_addr", lg_k).alias("visitors"))
 
 
 def heavy_hitter_addresses(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
