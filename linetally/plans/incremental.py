@@ -32,29 +32,25 @@ def upsert_hourly_hits(spark: SparkSession, lines: DataFrame, state_dir: str,
     """
     ledger = BatchLedger(spark, state_dir)
 
-    def version(batch: str) -> str:
-        return ledger.path("hours", batch)
-
-    def step(batch: str, batch_lines: DataFrame, before: list[str], files: list[str]) -> None:
+    def step(batch: str, batch_lines: DataFrame, before: list[tuple[str, str]], files: list[str]) -> None:
         parsed = wl.parse_access_log(batch_lines.select("file", "offset", "line"))
         valid = one_per_key(parsed.where("valid").select("file", "offset", "hour"))
-        seen = ledger.seen(before, KEY_SCHEMA, files)
-        fresh = valid.join(seen, ["file", "offset"], "left_anti")
+        fresh = valid.join(ledger.seen(before, KEY_SCHEMA, files), ["file", "offset"], "left_anti")
         ledger.record_seen(batch, fresh)
         delta = (spark.read.schema("offset bigint, hour string, file string").parquet(ledger.path("seen", batch))
                  .groupBy("hour").agg(F.count(F.lit(1)).alias("delta")))
-        prev = (spark.read.schema(HITS_SCHEMA).parquet(version(before[-1])) if before
+        prev = (spark.read.schema(HITS_SCHEMA).parquet(ledger.path("hours", *before[-1])) if before
                 else spark.createDataFrame([], HITS_SCHEMA))
         merged = (prev.join(delta, prev["hour"].eqNullSafe(delta["hour"]), "full_outer")
                   .select(F.coalesce(prev["hour"], delta["hour"]).alias("hour"),
                           (F.coalesce(prev["hits"], F.lit(0)) + F.coalesce(delta["delta"], F.lit(0)))
                           .cast("bigint").alias("hits")))
-        merged.write.mode("overwrite").parquet(version(batch))
+        merged.write.mode("errorifexists").parquet(ledger.path("hours", batch))
 
     done = run_batches(ledger, lines, step, max_batches)
     if not done:
         return spark.createDataFrame([], HITS_SCHEMA)
-    return spark.read.schema(HITS_SCHEMA).parquet(version(done[-1]))
+    return spark.read.schema(HITS_SCHEMA).parquet(ledger.path("hours", *done[-1]))
 
 
 def ingest_access_log(spark: SparkSession, lines: DataFrame, state_dir: str,
@@ -67,19 +63,18 @@ def ingest_access_log(spark: SparkSession, lines: DataFrame, state_dir: str,
     never visible.
     """
     ledger = BatchLedger(spark, state_dir)
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in
+                       wl.access_log_table(wl.parse_access_log(lines.select("file", "offset", "line"))).schema)
 
-    def step(batch: str, batch_lines: DataFrame, before: list[str], files: list[str]) -> None:
+    def step(batch: str, batch_lines: DataFrame, before: list[tuple[str, str]], files: list[str]) -> None:
         parsed = wl.access_log_table(wl.parse_access_log(batch_lines.select("file", "offset", "line")))
-        seen = ledger.seen(before, KEY_SCHEMA, files)
-        fresh = parsed.join(seen, ["file", "offset"], "left_anti")
-        fresh.write.mode("overwrite").parquet(ledger.path("table", batch))
+        fresh = parsed.join(ledger.seen(before, KEY_SCHEMA, files), ["file", "offset"], "left_anti")
+        fresh.write.mode("errorifexists").parquet(ledger.path("table", batch))
         ledger.record_seen(batch, spark.read.schema(KEY_SCHEMA).parquet(ledger.path("table", batch))
                            .select("file", "offset"))
 
     done = run_batches(ledger, lines, step, max_batches)
-    if not done:
-        return wl.access_log_table(wl.parse_access_log(lines.limit(0).select("file", "offset", "line")))
-    return spark.read.parquet(*[ledger.path("table", b) for b in done])
+    return ledger.read_committed("table", schema, done)
 
 
 def hourly_hits_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
