@@ -15,5 +15,6 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     partition count is kept as given; on a cluster it is the count sized
     for the cluster.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    setting = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
+    n = int(setting) if str(setting).isdigit() else 200
     return df.repartition(n, *[F.col(k) for k in keys])
