@@ -17,7 +17,7 @@ SLASHED_TIMESTAMP = r"^([0-9]{4})/([0-9]{2})/([0-9]{2}) ([0-9]{2}):([0-9]{2}):([
 
 
 def render(cell: Column) -> Column:
-    """A cell as the flow job's text: booleans ``true``/``false``, dates
+    """A cell as text for the tab-joined row line: booleans ``true``/``false``, dates
     ``yyyy/MM/dd HH:mm:ss``, numbers as Java's double text (``1024.0``,
     ``1.0E7``, which Spark's double-to-string cast produces), text as is,
     blanks and errors as empty text. Timestamps carry no zone, so the

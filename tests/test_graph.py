@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from helpers import lines_df
 from linetally.operators import graph as g
 
-# The six-person sample graph of the common friends job and its output.
+# A six-person sample graph and its known common-friend lists.
 SAMPLE = ["A B C D E F", "B A C D E", "C A B E", "D A B E", "E A B C D", "F A"]
 SAMPLE_OUT = {("A", "B"): "C:D:E", ("A", "C"): "B:E", ("A", "D"): "B:E", ("A", "E"): "B:C:D",
               ("B", "C"): "A:E", ("B", "D"): "A:E", ("B", "E"): "A:C:D", ("B", "F"): "A",

@@ -9,7 +9,7 @@ from linetally.operators import stats
 from linetally.operators.ordering import sort_within_keys, top_n, with_positions
 from linetally.operators.parsing import parse_lines, parsed, quarantined
 
-# The sample scores of the averaging job, twelve lines over four names.
+# Twelve sample score lines over four names, with their known integer means.
 SAMPLE_SCORES = ["dingding 23", "xiaohong 12", "xiaoming 123", "xiaozhang 23", "dingding 12", "xiaohong 9",
                  "xiaoming 96", "xiaozhang 45", "dingding 45", "xiaohong 23", "xiaoming 59", "xiaozhang 45"]
 
