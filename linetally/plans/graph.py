@@ -27,9 +27,13 @@ def common_friends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def common_friends_from_text(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Common friends over adjacency text files in several folders read as one."""
+    """Common friends over adjacency text files in several folders read as one.
+
+    Lines are keyed by their file (from the file source's metadata) and a
+    per-line id; only the key's uniqueness matters here.
+    """
     lines = read_lines_multi(spark, paths).select(
-        F.input_file_name().alias("file"), F.monotonically_increasing_id().alias("offset"),
+        F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("offset"),
         F.col("value").alias("line"))
     return g.common_friends(g.adjacency(lines))
 

@@ -135,3 +135,22 @@ def test_bucketed_member_pairs_equal_all_pairs(spark):
     want = sorted((grp, *sorted((x, y))) for grp in ("big", "small", "one")
                   for x, y in itertools.combinations([m for k, m in rows if k == grp], 2))
     assert got == want
+
+
+def test_common_friends_over_several_folders(spark, scratch):
+    import os
+    from linetally.plans.graph import common_friends_from_text, write_common_friends
+    halves = [SAMPLE[:3], SAMPLE[3:]]
+    folders = []
+    for i, part in enumerate(halves):
+        folder = os.path.join(scratch, f"in{i}")
+        os.makedirs(folder)
+        with open(os.path.join(folder, "part.txt"), "w") as out:
+            out.write("\n".join(part) + "\n")
+        folders.append(folder)
+    got = {(r.person_a, r.person_b): r.common for r in common_friends_from_text(spark, folders).collect()}
+    assert got == SAMPLE_OUT
+    target = os.path.join(scratch, "out")
+    write_common_friends(spark, folders, target)
+    written = sorted(r.value for r in spark.read.text(target).collect())
+    assert written == sorted(f"{a}\t{b}\t{c}" for (a, b), c in SAMPLE_OUT.items())
