@@ -19,7 +19,12 @@ def _lines(spark, data_dir):
 def test_upsert_resumes_and_ignores_replays(spark, sf001, scratch):
     lines = _lines(spark, sf001)
     partial = upsert_hourly_hits(spark, lines, scratch, max_batches=2)
-    assert partial.count() > 0
+    days = sorted(r.d for r in lines.select(F.date_from_unix_date(
+        F.floor(F.unix_seconds("received_at") / 86400).cast("int")).cast("string").alias("d")).distinct().collect())
+    received = lines.where(F.unix_seconds("received_at") < F.unix_seconds(
+        F.lit(days[2] + " 00:00:00").cast("timestamp_ntz").cast("timestamp")))
+    prefix = wl.hits_by(wl.parse_access_log(received.select("file", "offset", "line")), "hour")
+    assert normalized(partial.collect()) == normalized(prefix.collect())
     done = upsert_hourly_hits(spark, lines, scratch)
     again = upsert_hourly_hits(spark, lines, scratch)
     expected = wl.hits_by(wl.parse_access_log(lines.select("file", "offset", "line")), "hour")
