@@ -25,12 +25,13 @@ from linetally.session import materialize
 _ROW_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
-def _fixed_order(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+def _fixed_order(df: DataFrame, order: Sequence[Column], drop: Sequence[str] = ()) -> DataFrame:
     """Sorted rows tagged with partition and row ids, written once so the
     layout stays the same for every later pass (and survives lost
-    executors)."""
+    executors). Columns in ``drop`` only served the sort and are not written."""
     ordered = df.orderBy(*order)
-    tagged = ordered.select("*", F.spark_partition_id().alias("_part"),
+    kept = [c for c in df.columns if c not in set(drop)]
+    tagged = ordered.select(*kept, F.spark_partition_id().alias("_part"),
                             F.monotonically_increasing_id().alias("_row"))
     return materialize(tagged, "sorted")
 
@@ -56,10 +57,10 @@ def with_positions(df: DataFrame, order: Sequence[Column], tiebreak: Sequence[st
                    pos_col: str = "pos") -> DataFrame:
     """``df`` with a 1-based global position in ``order`` (then ``tiebreak``).
 
-    The tie-break columns only balance the sort; they are kept in the
-    output so a caller can drop them.
+    The tie-break columns only balance the sort and are left out of the
+    result.
     """
-    fixed = _fixed_order(df, [*order, *[F.col(c).asc() for c in tiebreak]])
+    fixed = _fixed_order(df, [*order, *[F.col(c).asc() for c in tiebreak]], tiebreak)
     in_part = F.col("_row") - F.shiftleft(F.col("_part").cast("bigint"), _ROW_BITS)
     return (fixed.join(_partition_starts(fixed, F.lit(1)), "_part")
             .withColumn(pos_col, F.col("_start") + in_part + 1)
