@@ -1,0 +1,162 @@
+"""Quality rules: repetition within a document and lines shared across a host.
+
+Lines that many different documents of one host carry (menus, notices) are
+boilerplate. They are counted for every host; a document that consists of
+little else is depleted and rejected. All of it is DataFrame expressions.
+
+Copies of one document share all their lines without any being boilerplate.
+So a line's documents are told apart by their longest word, which even edited
+copies have in common, and a group of copies counts about once.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from linetally.session import materialize
+from linetally.sources.tables import read_table
+
+SPACE = r"[ \t\n\x0B\f\r]"
+
+MIN_WORDS = 50
+MAX_REPEATED_PERCENT = 50
+
+# A line is boilerplate if more than this share of its host's documents, and
+# more than this many, contain it.
+LINE_SHARE = 0.01
+LINE_DOCUMENTS = 50
+# A document is depleted if less than this share of its characters is left
+# without boilerplate lines.
+MIN_LEFT = 0.2
+
+# Boilerplate lines are shipped to every task up to this many (8 bytes each);
+# beyond it documents and lines meet in a shuffled join by host.
+BROADCAST_LINES = 1_000_000
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, however often the body names it."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def words(text: Column) -> Column:
+    return F.array_remove(F.split(text, SPACE + "+"), "")
+
+
+def word_keys(word_list: Column) -> Column:
+    """A 64-bit key per word: its length (up to 127) above 56 bits of hash."""
+    return F.transform(word_list, lambda w: F.shiftleft(F.least(F.char_length(w), F.lit(127)).cast("long"), 56)
+                       .bitwiseOR(F.xxhash64(w).bitwiseAND(F.lit((1 << 56) - 1))))
+
+
+def repeated_words(keys: Column) -> Column:
+    """Number of words that lie in a 3-word window found twice or more in the list.
+
+    The low bits of each window's hash are replaced by its place, so sorting
+    brings equal windows together with their places.
+    """
+    def sorted_windows(k: Column) -> Column:
+        low = F.pow(F.lit(2), F.ceil(F.log2(F.size(k)))).cast("long") - 1
+        return let(F.struct(low.alias("low"), F.lit((1 << 63) - 1).bitwiseXOR(low).alias("high")), lambda m: F.struct(
+            m["low"].alias("low"), F.sort_array(F.transform(F.sequence(F.lit(0), F.size(k) - 3), lambda i: F.xxhash64(
+                F.get(k, i), F.get(k, i + 1), F.get(k, i + 2)).bitwiseAND(m["high"]).bitwiseOR(i.cast("long")))).alias("windows")))
+
+    def places(s: Column) -> Column:
+        pairs = F.filter(F.sequence(F.lit(0), F.size(s["windows"]) - 1), lambda i: F.get(s["windows"], i)
+                         .bitwiseXOR(F.get(s["windows"], i + 1)) <= s["low"])
+        return let(pairs, lambda at: F.sort_array(F.array_union(
+            F.transform(at, lambda i: F.get(s["windows"], i).bitwiseAND(s["low"])),
+            F.transform(at, lambda i: F.get(s["windows"], i + 1).bitwiseAND(s["low"])))))
+
+    def covered(at: Column) -> Column:
+        three = F.lit(3).cast("long")
+        return F.aggregate(F.transform(at, lambda x, i: F.least(three, F.coalesce(F.get(at, i + 1) - x, three))),
+                           F.lit(0).cast("long"), lambda a, b: a + b)
+
+    return let(keys, lambda k: F.when(F.size(k) < 3, F.lit(0).cast("long")).otherwise(
+        let(let(sorted_windows(k), places), covered)))
+
+
+def measures(text: Column) -> Column:
+    """Counts, longest word and lines of one text as a struct; a null text has no words.
+
+    ``lines`` holds hash and length of every line with a word, compared
+    without case and outer blanks.
+    """
+    def of_words(w: Column) -> Column:
+        return let(word_keys(w), lambda keys: F.struct(
+            F.size(w).cast("long").alias("n_words"), F.char_length(F.array_join(w, "")).cast("long").alias("word_chars"),
+            repeated_words(keys).alias("n_repeat_words"), F.array_max(keys).alias("longest")))
+
+    def of_lines(lines: Column) -> Column:
+        return F.struct(
+            (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
+            F.transform(lines, lambda x: F.struct(F.xxhash64(F.trim(F.lower(x))).alias("line"), F.char_length(x).alias("chars")))
+            .alias("lines"))
+
+    return let(F.coalesce(text, F.lit("")), lambda t: F.struct(
+        let(words(t), of_words).alias("words"), F.regexp_count(t, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
+        let(F.filter(F.split(t, "\n"), lambda line: line.rlike(r"[^ \t\n\x0B\f\r]")), of_lines).alias("lines")))
+
+
+def boilerplate_lines(measured: DataFrame, host: str, share: float, least: int) -> DataFrame:
+    """``host`` and ``line`` (hash) of lines that more documents of the host carry than the limits allow."""
+    rows = measured.select(F.col(host).alias("host"), F.col("_longest").alias("document"), "_lines.line")
+    counts = (rows.select("host", "document", F.explode(F.array_distinct("line")).alias("line"))
+              .groupBy("host", "line").agg(F.count_distinct("document").alias("documents"))
+              .where(F.col("documents") > least))
+    sizes = rows.groupBy("host").agg(F.count(F.lit(1)).alias("size"))
+    return (counts.alias("c").join(sizes.alias("s"), F.col("c.host").eqNullSafe(F.col("s.host")))
+            .where(F.col("documents") > share * F.col("size")).select("c.host", "line"))
+
+
+RESULTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "left_share", "base_failed", "kept")
+
+
+def quality_rules(docs: DataFrame, text: str = "text", host: str = "source", min_words: int = MIN_WORDS,
+                  max_repeated_percent: int = MAX_REPEATED_PERCENT, line_share: float = LINE_SHARE,
+                  line_documents: int = LINE_DOCUMENTS, min_left: float = MIN_LEFT, with_text: bool = False) -> DataFrame:
+    """``docs`` with counts, ``left_share``, ``base_failed`` and ``kept``.
+
+    ``base_failed`` marks short or repetitive texts; ``kept`` is false for
+    those and for depleted documents. A null or empty text has no words and
+    fails. Rows with a null host form one host. Input columns named like the
+    results are replaced; all others pass through, the text only if
+    ``with_text``. Texts are read and measured once; the measures are stored
+    in the checkpoint folder while lines are counted.
+    """
+    own = [c for c in docs.columns if c not in RESULTS and (with_text or c != text)]
+    measured = materialize(
+        docs.select(*docs.columns, measures(F.col(text)).alias("_m"))
+        .select(*own, F.col(host).alias("_host"), "_m.words.*", "_m.n_symbols", "_m.lines.*")
+        .withColumnsRenamed({"longest": "_longest", "lines": "_lines"}), "quality-measures")
+    common = materialize(boilerplate_lines(measured, "_host", line_share, line_documents), "boilerplate-lines")
+    by_host = common.groupBy("host").agg(F.collect_set("line").alias("_common")).withColumnRenamed("host", "_site")
+    if common.count() <= BROADCAST_LINES:
+        by_host = F.broadcast(by_host)
+
+    def chars(lines: Column) -> Column:
+        return F.aggregate(lines, F.lit(0).cast("long"), lambda a, x: a + x["chars"])
+
+    left = F.when(F.col("_common").isNull() | (F.size("_lines") == 0), F.lit(1.0)).otherwise(
+        1 - chars(F.filter("_lines", lambda x: F.array_contains("_common", x["line"]))) / chars(F.col("_lines")))
+    failed = ((F.col("n_words") < min_words)
+              | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words")))
+    return (measured.join(by_host, F.col("_host").eqNullSafe(F.col("_site")), "left")
+            .withColumn("left_share", left).withColumn("base_failed", failed)
+            .withColumn("kept", ~F.col("base_failed") & (F.col("left_share") >= min_left))
+            .select(*own, *RESULTS))
+
+
+def good_documents(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that pass the quality rules."""
+    return quality_rules(docs, with_text=True).where("kept").select(*docs.columns)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and verdict of every document."""
+    docs = read_table(spark, data_dir, "documents", ("doc_id", "text", "source"))
+    return quality_rules(docs).select("doc_id", *(c for c in RESULTS if c != "left_share"), "left_share")
