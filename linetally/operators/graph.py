@@ -217,30 +217,37 @@ def undirected_listing_edges(adj: DataFrame) -> DataFrame:
     return e.select(F.least("owner", "friend").alias("lo"), F.greatest("owner", "friend").alias("hi")).distinct()
 
 
-def components(adj: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Connected component of every id, labelled by its smallest id.
-
-    Alternating large-star and small-star rounds (Kiveris et al., 2014)
-    shrink every component to a star around its smallest id in a
-    logarithmic number of rounds. Each round is a few aggregations and
-    joins; the edge set is written to the checkpoint folder between rounds so lineage stays
-    short and a lost executor recomputes one round at most.
+def components(adj: DataFrame) -> DataFrame:
+    """Connected component of every id, labelled by its smallest id."""
+    centre = component_centres(undirected_listing_edges(adj)).select(
+        F.col("node").alias("person"), "component")
+    return (people(adj).join(centre, "person", "left")
+            .select("person", F.coalesce("component", "person").alias("component")))
+
+
+def component_centres(links: DataFrame) -> DataFrame:
+    """``node`` and ``component`` (its smallest member) for all nodes but that member.
+
+    ``links`` holds unordered pairs (``lo`` < ``hi``). Alternating large-star
+    and small-star rounds (Kiveris et al., 2014) shrink every component to a
+    star around its smallest id in a logarithmic number of rounds. Each round
+    is a few aggregations and joins; the edge set is written to the checkpoint
+    folder between rounds so lineage stays short and a lost executor recomputes
+    one round at most. A round that changes nothing ends them: edges are
+    distinct, so their number and the sum of their hashes tell.
     """
-    e = materialize(undirected_listing_edges(adj), "component-edges")
-    for _ in range(max_rounds):
-        nxt = materialize(_small_star(_large_star(e)), "component-edges")
-        changed = (nxt.withColumn("_new", F.lit(True)).join(e.withColumn("_old", F.lit(True)), ["hi", "lo"],
-                                                               "full_outer")
-                   .where(F.col("_new").isNull() | F.col("_old").isNull()).limit(1).count())
-        e = nxt
-        if changed == 0:
+    def sign(edges: DataFrame) -> tuple:
+        return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("lo", "hi").cast("decimal(20,0)"))).first())
+
+    e = materialize(links.select("lo", "hi"), "component-edges")
+    before = sign(e)
+    while before[0]:
+        e = materialize(_small_star(_large_star(e)), "component-edges")
+        after = sign(e)
+        if after == before:
             break
-    else:
-        raise RuntimeError("connected components did not converge")
-    centre = e.groupBy(F.col("hi").alias("person")).agg(F.min("lo").alias("component"))
-    nodes = people(adj)
-    return (nodes.join(centre, "person", "left")
-            .select("person", F.coalesce("component", "person").alias("component")))
+        before = after
+    return e.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("component"))
 
 
 def _large_star(e: DataFrame) -> DataFrame:
