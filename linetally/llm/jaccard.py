@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from linetally.llm.arrays import hash_runs, lower_ascii, mix, slices, text_buffer, word_spans
 from linetally.operators.graph import component_centres
+from linetally.operators.joins import checked_broadcast
 from linetally.session import materialize
 from linetally.sources.tables import read_table
 
@@ -149,8 +150,9 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame, key: str,
     ``sets`` has each node's ``key`` (of one document) and ``n_shingles``.
     """
     pairs = materialize(pairs, "candidate-pairs")
-    wanted = pairs.select(F.explode(F.array("lo", "hi")).alias("node")).distinct().join(sets, "node").select(F.col("key").alias("_key"))
-    texts = docs.select(key, text).join(wanted, F.col(key) == F.col("_key"), "left_semi")
+    wanted = materialize(pairs.select(F.explode(F.array("lo", "hi")).alias("node")).distinct().join(sets, "node")
+                         .select(F.col("key").alias("_key")), "compared-documents")
+    texts = docs.select(key, text).join(checked_broadcast(wanted), F.col(key) == F.col("_key"), "left_semi")
     cut = materialize(fragments(texts, text, levels), "gram-fragments").dropDuplicates(["node", "fragment"])
     left = cut.select(F.col("node").alias("lo"), "fragment", F.col("grams").alias("a"))
     right = cut.select(F.col("node").alias("hi"), "fragment", F.col("grams").alias("b"))
@@ -182,10 +184,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     centres = materialize(component_centres(links), "first-components")
 
     # Only n-grams found in several components can lead to a new link.
-    nodes = sets.join(centres, "node", "left").select("node", "n_shingles", F.coalesce("component", "node").alias("component"))
-    prefixes = materialize(
-        full.join(sets.select("node", "key"), ["node", "key"], "left_semi").select("node", "prefix")
-        .join(nodes, "node").select("node", "component", "n_shingles", F.explode("prefix").alias("gram")), "prefixes")
+    nodes = sets.join(centres, "node", "left").select("node", "key", F.coalesce("component", "node").alias("component"))
+    prefixes = materialize(full.join(nodes, ["node", "key"]).select("node", "component", "n_shingles", F.explode("prefix").alias("gram")),
+                           "prefixes")
     shared = (prefixes.groupBy("gram").agg(F.min("component").alias("a"), F.max("component").alias("b"))
               .where("a <> b").select("gram"))
     open_grams = materialize(prefixes.join(shared, "gram", "left_semi").distinct(), "open-prefixes")

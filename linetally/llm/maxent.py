@@ -84,20 +84,18 @@ def _in_class(contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
     return (contexts * 37 + classes.astype(np.int32) * 1009) & (BUCKETS - 1)
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(1, keepdims=True)
-    return x - np.log(np.exp(x).sum(1, keepdims=True))
-
-
 def _both(model: Model, contexts: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Unnormalised log-odds of the classes and of the slots in each token's class, and the slots' buckets."""
     classes = place // SLOTS
     inner = _in_class(contexts, classes)
-    first, second = model.class_bias + model.class_weights[0, contexts[0]], model.slot_bias[classes]
-    second += model.slot_weights[0, inner[0]]
+    first = model.class_weights[0].take(contexts[0], axis=0)
+    second = model.slot_weights[0].take(inner[0], axis=0)
     for k in range(1, CONTEXTS):
-        first += model.class_weights[k, contexts[k]]
-        second += model.slot_weights[k, inner[k]]
-    return _log_softmax(first), _log_softmax(second), inner
+        first += model.class_weights[k].take(contexts[k], axis=0)
+        second += model.slot_weights[k].take(inner[k], axis=0)
+    first += model.class_bias
+    second += model.slot_bias.take(classes, axis=0)
+    return first, second, inner
 
 
 def log_places(model: Model, t: Tokens) -> np.ndarray:
@@ -109,16 +107,17 @@ def log_places(model: Model, t: Tokens) -> np.ndarray:
         first, second, _ = _both(model, t.contexts[:, at], place[at])
         rows = np.arange(len(first))
         out[at] = first[rows, place[at] // SLOTS] + second[rows, place[at] % SLOTS]
+        out[at] -= np.log(np.exp(first, out=first).sum(1)) + np.log(np.exp(second, out=second).sum(1))
     return out
 
 
 def _climb(weights: np.ndarray, buckets: np.ndarray, change: np.ndarray, rate: float) -> None:
     """Add each bucket's summed gradient, damped by the root of its tokens."""
-    order = np.argsort(buckets, kind="stable")
+    order = np.argsort(buckets.astype(np.uint16), kind="stable")  # 16 bits are sorted by radix
     own = buckets[order]
     heads = np.flatnonzero(np.diff(own, prepend=-1))
     sizes = np.diff(np.append(heads, len(own)))
-    weights[own[heads]] += rate * np.add.reduceat(change[order], heads) / (sizes[:, None] + 20)
+    weights[own[heads]] += rate * np.add.reduceat(change.take(order, axis=0), heads) / (sizes[:, None] + 20)
 
 
 def learn(model: Model, t: Tokens, rate: float) -> None:
@@ -129,7 +128,9 @@ def learn(model: Model, t: Tokens, rate: float) -> None:
         contexts = t.contexts[:, at]
         first, second, inner = _both(model, contexts, place[at])
         rows = np.arange(len(first))
-        first, second = -np.exp(first), -np.exp(second)
+        for x in (first, second):  # from log-odds to what the target has more than its probability
+            np.exp(x, out=x)
+            x *= -1 / x.sum(1, keepdims=True)
         first[rows, place[at] // SLOTS] += 1
         second[rows, place[at] % SLOTS] += 1
         for k in range(CONTEXTS):

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.llm.arrays import mix, slices, text_buffer
+from linetally.operators.joins import checked_broadcast
 from linetally.session import materialize
 from linetally.sources.tables import read_table
 
@@ -194,9 +195,10 @@ def repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_id")
     named = docs.select("row", F.coalesce(text, F.lit("")).alias("text"))
     contents = materialize(anchor_contents(named), "anchor-contents")
     anchors = contents.select("row", F.posexplode("contents").alias("anchor", "content"))
-    again = (anchors.join(_repeated(anchors, "content"), "content", "left_semi")
-             .groupBy("row").agg(F.sort_array(F.collect_set("anchor")).alias("anchors")))
-    texts = materialize(named.join(again, "row"), "repeat-texts")
+    again = materialize(anchors.join(_repeated(anchors, "content"), "content", "left_semi")
+                        .groupBy("row").agg(F.sort_array(F.collect_set("anchor")).alias("anchors")), "repeated-anchors")
+    # Only texts with a repeated anchor are worth shuffling.
+    texts = materialize(named.join(checked_broadcast(again.select("row")), "row", "left_semi").join(again, "row"), "repeat-texts")
 
     ranges = materialize(anchor_ranges(texts), "anchor-ranges")
     ends = materialize(_repeated(ranges.select(F.explode(F.array("first_string", "last_string")).alias("string"), "first", "last")
