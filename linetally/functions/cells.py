@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from linetally.functions.numbers import parse_bigint
 
 # yyyy/MM/dd HH:mm:ss, the only text form read as a full timestamp.
-SLASHED_TIMESTAMP = r"^([0-9]{4})/([0-9]{2})/([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+SLASHED_TIMESTAMP = r"^([0-9]{4})/([0-9]{2})/([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
 
 
 def render(cell: Column) -> Column:

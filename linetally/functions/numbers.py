@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+# \z, not $, which also matches before a final line break.
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def col(c: Column | str) -> Column:

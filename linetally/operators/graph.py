@@ -270,7 +270,7 @@ def _small_star(e: DataFrame) -> DataFrame:
             .where(F.col("hi") != F.col("lo")).distinct())
 
 
-def hops_from(adj: DataFrame, source: str, max_rounds: int = 10_000) -> DataFrame:
+def hops_from(adj: DataFrame, source: str) -> DataFrame:
     """Breadth-first hop counts from ``source`` over undirected listing edges.
 
     One round per hop: the frontier joins the edge list and unvisited
@@ -284,7 +284,9 @@ def hops_from(adj: DataFrame, source: str, max_rounds: int = 10_000) -> DataFram
         return spark.createDataFrame([], "person string, hops int")
     visited = spark.createDataFrame([(source, 0)], "person string, hops int")
     frontier = visited
-    for hop in range(1, max_rounds + 1):
+    hop = 0
+    while True:
+        hop += 1
         reached = (frontier.join(nbrs, frontier["person"] == nbrs["node"])
                    .select(F.col("nbr").alias("person")).distinct()
                    .join(visited, "person", "left_anti")
@@ -338,6 +340,8 @@ def pagerank(adj: DataFrame, damping: float = 0.85, tol: float = 1e-5, max_iter:
             F.coalesce(F.sum(F.when(F.col("_dangling"), F.col("rank"))), F.lit(0.0))).first()
         if change is None or change < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still changed by {change} after {max_iter} rounds")
     return ranks.select("person", "rank")
 
 

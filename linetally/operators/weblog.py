@@ -70,7 +70,7 @@ def parse_access_log(lines: DataFrame, extra: tuple[str, ...] = (), with_time: b
 
 def access_log_table(parsed: DataFrame) -> DataFrame:
     """The stored log table: one record per distinct (file, offset)."""
-    return parsed.select(*RECORD_COLUMNS).dropDuplicates(["file", "offset"])
+    return one_per_key(parsed.select(*RECORD_COLUMNS))
 
 
 def valid_requests(parsed: DataFrame, columns: tuple[str, ...] = ("remote_addr", "request", "status")) -> DataFrame:

@@ -31,9 +31,8 @@ def file_inventory(spark: SparkSession, data_dir: str, target: str | None = None
     """Write score lines as text, one sub-folder per source file, then list
     every data file of the tree with its size in bytes."""
     target = target or scratch_path(spark, "score-lines-tree")
-    lines = read_line_table(spark, data_dir, "score_lines").select(F.col("file").alias("source"),
-                                                                   F.col("line").alias("value"))
-    lines.write.mode("errorifexists").partitionBy("source").text(target)
+    lines = read_line_table(spark, data_dir, "score_lines").select("file", F.col("line").alias("value"))
+    lines.write.mode("errorifexists").partitionBy("file").text(target)
     return list_files(spark, target)
 
 

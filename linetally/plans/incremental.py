@@ -1,9 +1,7 @@
 """Incremental jobs: keep stored log tables current as lines arrive.
 
-Lines arrive in batches, one per UTC day of ``received_at``. Each job
-processes the uncommitted batches in order through a ``BatchLedger``, so a
-stopped job resumes after its last committed batch and a replayed batch
-adds nothing.
+Each call merges one delivery of lines, whatever it holds: new lines, lines
+sent again, or late ones for a day already merged.
 """
 
 from __future__ import annotations
@@ -12,69 +10,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.operators import weblog as wl
-from linetally.operators.batches import BatchLedger, run_batches
+from linetally.operators.batches import Ledger, merge_delivery
 from linetally.plans.weblog import HOURLY_HITS_SQL, PARSED_ACCESS_LOG_SQL
 from linetally.session import scratch_path
 from linetally.sources.tables import one_per_key, read_access_lines
 
 HITS_SCHEMA = "hour string, hits bigint"
-KEY_SCHEMA = "file string, offset bigint"
+VALID_SCHEMA = "file string, offset bigint, hour string"
 
 
 def upsert_hourly_hits(spark: SparkSession, lines: DataFrame, state_dir: str,
                        max_batches: int | None = None) -> DataFrame:
-    """Merge each arrival batch's valid lines into a stored hours table.
+    """Merge a delivery's valid lines into a stored hours table.
 
-    New hours are inserted and existing hours raised by the batch's new
-    lines; (file, offset) keys already counted by an earlier batch are
-    anti-joined away. Every committed batch leaves a full version of the
-    table, so the current table is the last committed version.
+    New hours are inserted and existing hours raised by the new lines. Every
+    batch leaves a full version of the small hours table, so the current table
+    is the last committed version.
     """
-    ledger = BatchLedger(spark, state_dir)
+    ledger = Ledger(spark, state_dir)
 
-    def step(batch: str, batch_lines: DataFrame, before: list[tuple[str, str]], files: list[str]) -> None:
-        parsed = wl.parse_access_log(batch_lines.select("file", "offset", "line"))
+    def step(batch: DataFrame, attempt: str, before: list[str]) -> DataFrame:
+        parsed = wl.parse_access_log(batch.select("file", "offset", "line"))
         valid = one_per_key(parsed.where("valid").select("file", "offset", "hour"))
-        fresh = valid.join(ledger.seen(before, KEY_SCHEMA, files), ["file", "offset"], "left_anti")
-        ledger.record_seen(batch, fresh)
-        delta = (spark.read.schema("offset bigint, hour string, file string").parquet(ledger.path("seen", batch))
-                 .groupBy("hour").agg(F.count(F.lit(1)).alias("delta")))
-        prev = (spark.read.schema(HITS_SCHEMA).parquet(ledger.path("hours", *before[-1])) if before
-                else spark.createDataFrame([], HITS_SCHEMA))
-        merged = (prev.join(delta, prev["hour"].eqNullSafe(delta["hour"]), "full_outer")
-                  .select(F.coalesce(prev["hour"], delta["hour"]).alias("hour"),
-                          (F.coalesce(prev["hits"], F.lit(0)) + F.coalesce(delta["delta"], F.lit(0)))
-                          .cast("bigint").alias("hits")))
-        merged.write.mode("errorifexists").parquet(ledger.path("hours", batch))
-
-    done = run_batches(ledger, lines, step, max_batches)
-    if not done:
-        return spark.createDataFrame([], HITS_SCHEMA)
-    return spark.read.schema(HITS_SCHEMA).parquet(ledger.path("hours", *done[-1]))
+        ledger.unseen(valid, before).write.parquet(ledger.path("valid", attempt))
+        fresh = ledger.read("valid", VALID_SCHEMA, [attempt])
+        delta = fresh.groupBy("hour").agg(F.count(F.lit(1)).alias("hits"))
+        stored = ledger.read("hours", HITS_SCHEMA, before[-1:])
+        (stored.unionByName(delta).groupBy("hour").agg(F.sum("hits").alias("hits"))
+         .write.parquet(ledger.path("hours", attempt)))
+        return fresh
+
+    return ledger.read("hours", HITS_SCHEMA, merge_delivery(ledger, lines, step, max_batches)[-1:])
 
 
 def ingest_access_log(spark: SparkSession, lines: DataFrame, state_dir: str,
                       max_batches: int | None = None) -> DataFrame:
-    """Append each arrival batch's parsed lines to the stored log table, once.
-
-    A batch's rows go to their own folder; rows whose (file, offset) the
-    table already holds are anti-joined away first. The table is the union
-    of the committed batches' folders, so rows of an interrupted batch are
-    never visible.
-    """
-    ledger = BatchLedger(spark, state_dir)
+    """Append a delivery's parsed lines to the stored log table, each (file, offset) once."""
+    ledger = Ledger(spark, state_dir)
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in
                        wl.access_log_table(wl.parse_access_log(lines.select("file", "offset", "line"))).schema)
 
-    def step(batch: str, batch_lines: DataFrame, before: list[tuple[str, str]], files: list[str]) -> None:
-        parsed = wl.access_log_table(wl.parse_access_log(batch_lines.select("file", "offset", "line")))
-        fresh = parsed.join(ledger.seen(before, KEY_SCHEMA, files), ["file", "offset"], "left_anti")
-        fresh.write.mode("errorifexists").parquet(ledger.path("table", batch))
-        ledger.record_seen(batch, spark.read.schema(KEY_SCHEMA).parquet(ledger.path("table", batch))
-                           .select("file", "offset"))
+    def step(batch: DataFrame, attempt: str, before: list[str]) -> DataFrame:
+        parsed = wl.access_log_table(wl.parse_access_log(batch.select("file", "offset", "line")))
+        ledger.unseen(parsed, before).write.parquet(ledger.path("table", attempt))
+        return ledger.read("table", schema, [attempt])
 
-    done = run_batches(ledger, lines, step, max_batches)
-    return ledger.read_committed("table", schema, done)
+    return ledger.read("table", schema, merge_delivery(ledger, lines, step, max_batches))
 
 
 def hourly_hits_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

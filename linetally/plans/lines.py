@@ -72,6 +72,11 @@ def totals_by_value_desc(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("pos", "name", "total")
 
 
+def write_totals_by_value_desc(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write ``name<TAB>total`` lines; part files in name order hold them largest first."""
+    write_text(parsed_totals(spark, data_dir).orderBy(*totals_order(), "file", "offset"), out_dir, ["name", "total"])
+
+
 def top_totals(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     head = top_n(parsed_totals(spark, data_dir), n, totals_order(), ["name", "total"])
     return head.select(F.col("pos").cast("bigint"), "name", "total")
@@ -87,6 +92,11 @@ def int_pairs_secondary_sort(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("pos", "first", "second")
 
 
+def write_int_pairs_secondary_sort(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write ``first<TAB>second`` lines in order across part files in name order."""
+    write_text(parsed_int_pairs(spark, data_dir).orderBy(*pair_order(), "file", "offset"), out_dir, ["first", "second"])
+
+
 def int_pairs_partitioned_sort(spark: SparkSession, data_dir: str, num_files: int = 16) -> DataFrame:
     """Pairs laid out in ``num_files`` files, each first value in one file."""
     pairs = parsed_int_pairs(spark, data_dir).select("first", "second")
@@ -106,6 +116,12 @@ def distinct_text_pairs_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_positions(pairs, pair_order()).select("pos", "first", "second")
 
 
+def write_distinct_text_pairs_sorted(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write distinct ``first<TAB>second`` lines in order across part files in name order."""
+    pairs = parsed_text_pairs(spark, data_dir).select("first", "second").distinct()
+    write_text(pairs.orderBy(*pair_order()), out_dir)
+
+
 def grouped_pair_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per first value, all its second values ascending, duplicates kept.
 

@@ -35,7 +35,7 @@ def parsed_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_access_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lines with re-sent copies removed, one row per (file, offset)."""
-    return read_access_lines(spark, data_dir).dropDuplicates(["file", "offset"])
+    return one_per_key(read_access_lines(spark, data_dir))
 
 
 def valid_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,8 @@
 Jobs that must cut lineage (positions over a sorted table, iterative graph
 rounds, incremental state, staged stream input) write to the shared folder
 the cluster names in ``spark.checkpoint.dir``. The setting is read from the
-session and never invented here: a machine-local fallback would break on a
-cluster, where an executor that is lost takes its local disk with it.
+session. A machine-local folder would break on a cluster, where an executor
+that is lost takes its local disk with it.
 """
 
 from __future__ import annotations
@@ -15,12 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (or the one the
-    SparkContext was given); an error when neither is set."""
+    """The shared folder named by ``spark.checkpoint.dir`` or given to the
+    SparkContext; without either, a folder in the warehouse, which all
+    executors share too."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
-    return root.rstrip("/")
+    return (root or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints").rstrip("/")
 
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:

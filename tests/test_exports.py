@@ -34,7 +34,7 @@ def test_inventory_sizes_add_up(spark, sf001, scratch):
         by_folder[folder] = by_folder.get(folder, 0) + r.length
     lines = read_line_table(spark, sf001, "score_lines")
     expected = (lines.groupBy("file").agg(F.sum(F.octet_length("line") + 1).alias("n")).collect())
-    want = {"source=" + quote(r.file, safe=""): r.n for r in expected}
+    want = {"file=" + quote(r.file, safe=""): r.n for r in expected}
     assert by_folder == want
     assert sorted(map(tuple, list_files(spark, target).collect())) == sorted(map(tuple, listed))
 

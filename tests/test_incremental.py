@@ -39,3 +39,18 @@ def test_ingest_resumes_without_duplicates(spark, sf001, scratch):
     expected = wl.access_log_table(wl.parse_access_log(lines.select("file", "offset", "line")))
     assert table.count() == table.select("file", "offset").distinct().count()
     assert normalized(table.collect()) == normalized(expected.select(*table.columns).collect())
+
+
+def test_late_and_repeated_deliveries_merge(spark, sf001, tmp_path):
+    lines = _lines(spark, sf001).where(F.col("received_at") < F.lit("2024-03-04 00:00:00").cast("timestamp"))
+    half = F.pmod(F.xxhash64("file", "offset"), F.lit(2)) == 0
+    first_day = F.col("received_at") < F.lit("2024-03-02 00:00:00").cast("timestamp")
+    deliveries = [lines.where(first_day & half), lines.where(~(first_day & half)), lines.where(first_day)]
+    received = None
+    for delivery in deliveries:
+        received = delivery if received is None else received.unionByName(delivery)
+        hours = upsert_hourly_hits(spark, delivery, str(tmp_path / "hours"))
+        table = ingest_access_log(spark, delivery, str(tmp_path / "table"))
+        parsed = wl.parse_access_log(received.select("file", "offset", "line"))
+        assert normalized(hours.collect()) == normalized(wl.hits_by(parsed, "hour").collect())
+        assert normalized(table.collect()) == normalized(wl.access_log_table(parsed).select(*table.columns).collect())
