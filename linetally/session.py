@@ -9,6 +9,7 @@ that is lost takes its local disk with it.
 
 from __future__ import annotations
 
+import gc
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +33,23 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """
     path = scratch_path(df.sparkSession, purpose)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    written = df.sparkSession.read.schema(df.schema).parquet(path)
+    written.scratch_folder = path
+    return written
+
+
+def discard(*written: DataFrame) -> None:
+    """Delete tables that ``materialize`` wrote, once nothing reads them any more.
+
+    Shuffle files go when the JVM collects the plans that made them, so it is
+    asked to; otherwise a long job keeps the shuffles of all its steps on disk.
+    """
+    for df in written:
+        jvm, conf = df.sparkSession._jvm, df.sparkSession._jsc.hadoopConfiguration()
+        folder = jvm.org.apache.hadoop.fs.Path(df.scratch_folder)
+        folder.getFileSystem(conf).delete(folder, True)
+    gc.collect()
+    written[0].sparkSession._jvm.System.gc()
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
