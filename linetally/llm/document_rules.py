@@ -5,8 +5,8 @@ boilerplate. They are counted for every host; a document that consists of
 little else is depleted and rejected. All of it is DataFrame expressions.
 
 Copies of one document share all their lines without any being boilerplate.
-So a line's documents are told apart by their longest word, which even edited
-copies have in common, and a group of copies counts about once.
+So a line's documents are told apart by the longest word of their other lines,
+which even edited copies have in common, and a group of copies counts about once.
 """
 
 from __future__ import annotations
@@ -81,21 +81,21 @@ def repeated_words(keys: Column) -> Column:
 
 
 def measures(text: Column) -> Column:
-    """Counts, longest word and lines of one text as a struct; a null text has no words.
+    """Counts and lines of one text as a struct; a null text has no words.
 
-    ``lines`` holds hash and length of every line with a word, compared
-    without case and outer blanks.
+    ``lines`` holds hash, length and longest word of every line with a word,
+    compared without case and outer blanks.
     """
     def of_words(w: Column) -> Column:
         return let(word_keys(w), lambda keys: F.struct(
             F.size(w).cast("long").alias("n_words"), F.char_length(F.array_join(w, "")).cast("long").alias("word_chars"),
-            repeated_words(keys).alias("n_repeat_words"), F.array_max(keys).alias("longest")))
+            repeated_words(keys).alias("n_repeat_words")))
 
     def of_lines(lines: Column) -> Column:
         return F.struct(
             (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
-            F.transform(lines, lambda x: F.struct(F.xxhash64(F.trim(F.lower(x))).alias("line"), F.char_length(x).alias("chars")))
-            .alias("lines"))
+            F.transform(lines, lambda x: F.struct(F.xxhash64(F.trim(F.lower(x))).alias("line"), F.char_length(x).alias("chars"),
+                                                  F.array_max(word_keys(words(x))).alias("longest"))).alias("lines"))
 
     return let(F.coalesce(text, F.lit("")), lambda t: F.struct(
         let(words(t), of_words).alias("words"), F.regexp_count(t, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
@@ -104,9 +104,12 @@ def measures(text: Column) -> Column:
 
 def boilerplate_lines(measured: DataFrame, host: str, share: float, least: int) -> DataFrame:
     """``host`` and ``line`` (hash) of lines that more documents of the host carry than the limits allow."""
-    rows = measured.select(F.col(host).alias("host"), F.col("_longest").alias("document"), "_lines.line")
-    counts = (rows.select("host", "document", F.explode(F.array_distinct("line")).alias("line"))
-              .groupBy("host", "line").agg(F.count_distinct("document").alias("documents"))
+    rows = measured.select(F.col(host).alias("host"), F.col("_lines").alias("lines"),
+                           F.array_max(F.transform("_lines", lambda x: F.struct(x["longest"], x["line"]))).alias("first"))
+    second = F.array_max(F.transform(F.filter("lines", lambda x: x["line"] != F.col("first.line")), lambda x: x["longest"]))
+    document = F.when(F.col("line") == F.col("first.line"), F.coalesce("second", "first.longest")).otherwise(F.col("first.longest"))
+    counts = (rows.select("host", "first", second.alias("second"), F.explode(F.array_distinct("lines.line")).alias("line"))
+              .select("host", "line", document.alias("document")).groupBy("host", "line").agg(F.count_distinct("document").alias("documents"))
               .where(F.col("documents") > least))
     sizes = rows.groupBy("host").agg(F.count(F.lit(1)).alias("size"))
     return (counts.alias("c").join(sizes.alias("s"), F.col("c.host").eqNullSafe(F.col("s.host")))
@@ -125,14 +128,17 @@ def quality_rules(docs: DataFrame, text: str = "text", host: str = "source", min
     those and for depleted documents. A null or empty text has no words and
     fails. Rows with a null host form one host. Input columns named like the
     results are replaced; all others pass through, the text only if
-    ``with_text``. Texts are read and measured once; the measures are stored
-    in the checkpoint folder while lines are counted.
+    ``with_text``. Measures are stored in the checkpoint folder while lines
+    are counted; with the text they are taken again instead, as a copy of all
+    texts would cost more.
     """
     own = [c for c in docs.columns if c not in RESULTS and (with_text or c != text)]
-    measured = materialize(
+    measured = (
         docs.select(*docs.columns, measures(F.col(text)).alias("_m"))
         .select(*own, F.col(host).alias("_host"), "_m.words.*", "_m.n_symbols", "_m.lines.*")
-        .withColumnsRenamed({"longest": "_longest", "lines": "_lines"}), "quality-measures")
+        .withColumnRenamed("lines", "_lines"))
+    if not with_text:
+        measured = materialize(measured, "quality-measures")
     common = materialize(boilerplate_lines(measured, "_host", line_share, line_documents), "boilerplate-lines")
     by_host = common.groupBy("host").agg(F.collect_set("line").alias("_common")).withColumnRenamed("host", "_site")
     if common.count() <= BROADCAST_LINES:

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from linetally.llm.arrays import hash_runs, lower_ascii, mix, slices, text_buffer, word_spans
 from linetally.operators.graph import component_centres
 from linetally.operators.joins import checked_broadcast
-from linetally.session import materialize
+from linetally.session import discard, materialize
 from linetally.sources.tables import read_table
 
 GRAM_WORDS = 5
@@ -153,14 +153,18 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame, key: str,
     wanted = materialize(pairs.select(F.explode(F.array("lo", "hi")).alias("node")).distinct().join(sets, "node")
                          .select(F.col("key").alias("_key")), "compared-documents")
     texts = docs.select(key, text).join(checked_broadcast(wanted), F.col(key) == F.col("_key"), "left_semi")
-    cut = materialize(fragments(texts, text, levels), "gram-fragments").dropDuplicates(["node", "fragment"])
+    fragmented = materialize(fragments(texts, text, levels), "gram-fragments")
+    cut = fragmented.dropDuplicates(["node", "fragment"])
     left = cut.select(F.col("node").alias("lo"), "fragment", F.col("grams").alias("a"))
     right = cut.select(F.col("node").alias("hi"), "fragment", F.col("grams").alias("b"))
     common = (pairs.join(left, "lo").join(right, ["hi", "fragment"])
               .groupBy("lo", "hi").agg(F.sum(F.size(F.array_intersect("a", "b"))).alias("common")))
     sizes = sets.select("node", "n_shingles")
-    return (common.join(sizes.toDF("lo", "n_lo"), "lo").join(sizes.toDF("hi", "n_hi"), "hi")
-            .where(100 * F.col("common") >= percent * (F.col("n_lo") + F.col("n_hi") - F.col("common"))).select("lo", "hi"))
+    similar = (common.join(sizes.toDF("lo", "n_lo"), "lo").join(sizes.toDF("hi", "n_hi"), "hi")
+               .where(100 * F.col("common") >= percent * (F.col("n_lo") + F.col("n_hi") - F.col("common"))).select("lo", "hi"))
+    links = materialize(similar, "links")
+    discard(pairs, wanted, fragmented)
+    return links
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
@@ -180,7 +184,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     minima = full.select("node", F.posexplode("minima").alias("hash", "minimum")).distinct()
     hubs = minima.groupBy("hash", "minimum").agg(F.min("node").alias("lo"), F.count(F.lit(1)).alias("n")).where("n > 1")
     near = (minima.join(hubs, ["hash", "minimum"]).where("lo < node").select("lo", F.col("node").alias("hi")).distinct())
-    links = materialize(similar_pairs(near, sets, docs, key, text, levels, percent), "links")
+    links = similar_pairs(near, sets, docs, key, text, levels, percent)
     centres = materialize(component_centres(links), "first-components")
 
     # Only n-grams found in several components can lead to a new link.
@@ -190,6 +194,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     shared = (prefixes.groupBy("gram").agg(F.min("component").alias("a"), F.max("component").alias("b"))
               .where("a <> b").select("gram"))
     open_grams = materialize(prefixes.join(shared, "gram", "left_semi").distinct(), "open-prefixes")
+    discard(prefixes)
     a, b = open_grams.alias("a"), open_grams.alias("b")
     across = (a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.component") != F.col("b.component")) & (F.col("a.node") < F.col("b.node"))
                      & (100 * F.least("a.n_shingles", "b.n_shingles") >= percent * F.greatest("a.n_shingles", "b.n_shingles")))

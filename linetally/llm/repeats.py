@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from linetally.llm.arrays import mix, slices, text_buffer
 from linetally.operators.joins import checked_broadcast
-from linetally.session import materialize
+from linetally.session import discard, materialize
 from linetally.sources.tables import read_table
 
 SPAN = 200
@@ -197,6 +197,7 @@ def repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_id")
     anchors = contents.select("row", F.posexplode("contents").alias("anchor", "content"))
     again = materialize(anchors.join(_repeated(anchors, "content"), "content", "left_semi")
                         .groupBy("row").agg(F.sort_array(F.collect_set("anchor")).alias("anchors")), "repeated-anchors")
+    discard(contents)
     # Only texts with a repeated anchor are worth shuffling.
     texts = materialize(named.join(checked_broadcast(again.select("row")), "row", "left_semi").join(again, "row"), "repeat-texts")
 
@@ -208,6 +209,7 @@ def repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_id")
         ranges.join(ends.select(F.col("string").alias("first_string"), F.lit(True).alias("a")), "first_string", "left")
         .join(ends.select(F.col("string").alias("last_string"), F.lit(True).alias("b")), "last_string", "left")
         .withColumn("edge", F.col("a").isNull() | F.col("b").isNull()), "marked-ranges")
+    discard(again, ranges, ends)
     edges = marked.where("edge").select("content").distinct()
     stand_ins = (marked.where("not edge").join(edges, "content", "left_semi")
                  .groupBy("content", "first_string", "last_string", (F.col("last") - F.col("first")).alias("size"))
