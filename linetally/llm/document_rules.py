@@ -133,8 +133,10 @@ def quality_rules(docs: DataFrame, text: str = "text", host: str = "source", min
     texts would cost more.
     """
     own = [c for c in docs.columns if c not in RESULTS and (with_text or c != text)]
+    # A generator's result is computed once per row; filters on it can't be
+    # pushed below it, where they would measure the text again.
     measured = (
-        docs.select(*docs.columns, measures(F.col(text)).alias("_m"))
+        docs.select(*docs.columns, F.explode(F.array(measures(F.col(text)))).alias("_m"))
         .select(*own, F.col(host).alias("_host"), "_m.words.*", "_m.n_symbols", "_m.lines.*")
         .withColumnRenamed("lines", "_lines"))
     if not with_text:
