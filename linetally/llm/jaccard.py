@@ -14,6 +14,11 @@ never yields all its pairs:
    each (the prefix). Only pairs from different components are drawn from the
    prefixes, so what is left is compared in full and no link between
    components is missed.
+
+Either way a pair is first held against a bitmap of each set: bit ``b`` tells
+whether an odd number of n-grams falls on ``b``. Each n-gram that only one of
+two sets has changes one bit, so sets whose bitmaps differ in more bits than
+the similarity leaves n-grams to differ in can't be similar.
 """
 
 from __future__ import annotations
@@ -38,6 +43,7 @@ HASHES = 3
 # N-gram frequencies are counted in so many cells. Only the order of n-grams,
 # and so the number of pairs compared, depends on them, never the result.
 CELLS = 1 << 20
+BITS = 1024
 
 _SEEDS = [np.uint64(0xA0761D6478BD642F * (k + 1) % 2**64) for k in range(HASHES)]
 
@@ -103,8 +109,15 @@ def _signs(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.where(sizes > 0, mix(total[offsets[1:]] - total[offsets[:-1]] + sizes) | np.uint64(1), np.uint64(0)).view(np.int64)
 
 
+def odd_bits(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Per set, ``BITS`` bits as 64-bit integers; a bit is set where an odd number of n-grams falls on it."""
+    owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    counts = np.bincount(owner * BITS + (values & np.uint64(BITS - 1)).astype(np.int64), minlength=(len(offsets) - 1) * BITS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.uint64)
+
+
 def describe_sets(docs: DataFrame, key: str, text: str, levels, percent: int) -> DataFrame:
-    """Per document: ``n_shingles``, ``node`` (a hash of its set), ``minima`` and the ``prefix`` of its set."""
+    """Per document: ``n_shingles``, ``node`` (a hash of its set), ``minima``, ``bits`` and the ``prefix`` of its set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text):
             values, offsets = ordered_sets(batch.column(text), levels.value)
@@ -119,11 +132,13 @@ def describe_sets(docs: DataFrame, key: str, text: str, levels, percent: int) ->
             prefix = values[np.repeat(offsets[:-1] - ends[:-1], length) + np.arange(ends[-1])]
             yield pa.RecordBatch.from_arrays([
                 batch.column(key), pa.array(sizes), pa.array(_signs(values, offsets)),
-                _lists(minima.ravel(), np.arange(len(sizes) + 1) * HASHES), _lists(prefix, ends)],
-                ["key", "n_shingles", "node", "minima", "prefix"])
+                _lists(minima.ravel(), np.arange(len(sizes) + 1) * HASHES),
+                _lists(odd_bits(values, offsets), np.arange(len(sizes) + 1) * (BITS // 64)), _lists(prefix, ends)],
+                ["key", "n_shingles", "node", "minima", "bits", "prefix"])
 
     return docs.select(key, text).mapInArrow(
-        run, f"key {docs.schema[key].dataType.simpleString()}, n_shingles long, node long, minima array<long>, prefix array<long>")
+        run, f"key {docs.schema[key].dataType.simpleString()}, n_shingles long, node long, minima array<long>, bits array<long>, "
+             "prefix array<long>")
 
 
 def fragments(docs: DataFrame, text: str, levels) -> DataFrame:
@@ -147,9 +162,14 @@ def fragments(docs: DataFrame, text: str, levels) -> DataFrame:
 def similar_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame, key: str, text: str, levels, percent: int) -> DataFrame:
     """Of ``pairs`` (``lo``, ``hi``: nodes) those with at least ``percent`` similarity.
 
-    ``sets`` has each node's ``key`` (of one document) and ``n_shingles``.
+    ``sets`` has each node's ``key`` (of one document), ``n_shingles`` and ``bits``.
     """
-    pairs = materialize(pairs, "candidate-pairs")
+    described = sets.select("node", "n_shingles", "bits")
+    apart = F.aggregate(F.zip_with("bits_lo", "bits_hi", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda a, b: a + b)
+    pairs = materialize(
+        pairs.join(described.toDF("lo", "n_lo", "bits_lo"), "lo").join(described.toDF("hi", "n_hi", "bits_hi"), "hi")
+        .where((100 + percent) * apart <= (100 - percent) * (F.col("n_lo") + F.col("n_hi")))
+        .select("lo", "hi", "n_lo", "n_hi"), "candidate-pairs")
     wanted = materialize(pairs.select(F.explode(F.array("lo", "hi")).alias("node")).distinct().join(sets, "node")
                          .select(F.col("key").alias("_key")), "compared-documents")
     texts = docs.select(key, text).join(checked_broadcast(wanted), F.col(key) == F.col("_key"), "left_semi")
@@ -158,10 +178,8 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame, key: str,
     left = cut.select(F.col("node").alias("lo"), "fragment", F.col("grams").alias("a"))
     right = cut.select(F.col("node").alias("hi"), "fragment", F.col("grams").alias("b"))
     common = (pairs.join(left, "lo").join(right, ["hi", "fragment"])
-              .groupBy("lo", "hi").agg(F.sum(F.size(F.array_intersect("a", "b"))).alias("common")))
-    sizes = sets.select("node", "n_shingles")
-    similar = (common.join(sizes.toDF("lo", "n_lo"), "lo").join(sizes.toDF("hi", "n_hi"), "hi")
-               .where(100 * F.col("common") >= percent * (F.col("n_lo") + F.col("n_hi") - F.col("common"))).select("lo", "hi"))
+              .groupBy("lo", "hi", "n_lo", "n_hi").agg(F.sum(F.size(F.array_intersect("a", "b"))).alias("common")))
+    similar = common.where(100 * F.col("common") >= percent * (F.col("n_lo") + F.col("n_hi") - F.col("common"))).select("lo", "hi")
     links = materialize(similar, "links")
     discard(pairs, wanted, fragmented)
     return links
@@ -179,7 +197,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     levels = spark.sparkContext.broadcast(gram_frequencies(docs, text))
     described = materialize(describe_sets(docs, key, text, levels, percent), "gram-sets")
     full = described.where("n_shingles > 0")
-    sets = materialize(full.groupBy("node", "n_shingles").agg(F.min("key").alias("key")), "distinct-sets")
+    sets = materialize(full.groupBy("node", "n_shingles").agg(F.min("key").alias("key"), F.any_value("bits").alias("bits")),
+                       "distinct-sets")
 
     minima = full.select("node", F.posexplode("minima").alias("hash", "minimum")).distinct()
     hubs = minima.groupBy("hash", "minimum").agg(F.min("node").alias("lo"), F.count(F.lit(1)).alias("n")).where("n > 1")
