@@ -39,17 +39,22 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
 
 
 def discard(*written: DataFrame) -> None:
-    """Delete tables that ``materialize`` wrote, once nothing reads them any more.
-
-    Shuffle files go when the JVM collects the plans that made them, so it is
-    asked to; otherwise a long job keeps the shuffles of all its steps on disk.
-    """
+    """Delete tables that ``materialize`` wrote, once nothing reads them any more, and the shuffles of finished steps."""
     for df in written:
         jvm, conf = df.sparkSession._jvm, df.sparkSession._jsc.hadoopConfiguration()
         folder = jvm.org.apache.hadoop.fs.Path(df.scratch_folder)
         folder.getFileSystem(conf).delete(folder, True)
+    free_shuffles(written[0].sparkSession)
+
+
+def free_shuffles(spark: SparkSession) -> None:
+    """Have the shuffle files of finished steps deleted.
+
+    They go when the JVM collects the plans that made them, so it is asked to;
+    otherwise a long job keeps the shuffles of all its steps on disk.
+    """
     gc.collect()
-    written[0].sparkSession._jvm.System.gc()
+    spark._jvm.System.gc()
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
