@@ -23,6 +23,7 @@ the similarity leaves n-grams to differ in can't be similar.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,12 +34,12 @@ from pyspark.sql import functions as F
 from linetally.llm.arrays import hash_runs, lower_ascii, mix, slices, text_buffer, word_spans
 from linetally.operators.graph import component_centres
 from linetally.operators.joins import checked_broadcast
-from linetally.session import discard, materialize
+from linetally.session import discard, free_shuffles, materialize
 from linetally.sources.tables import read_table
 
 GRAM_WORDS = 5
 PERCENT = 80
-FRAGMENTS = 8
+FRAGMENTS = 4
 HASHES = 3
 # N-gram frequencies are counted in so many cells. Only the order of n-grams,
 # and so the number of pairs compared, depends on them, never the result.
@@ -174,14 +175,18 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame, key: str,
                          .select(F.col("key").alias("_key")), "compared-documents")
     texts = docs.select(key, text).join(checked_broadcast(wanted), F.col(key) == F.col("_key"), "left_semi")
     fragmented = materialize(fragments(texts, text, levels), "gram-fragments")
-    cut = fragmented.dropDuplicates(["node", "fragment"])
-    left = cut.select(F.col("node").alias("lo"), "fragment", F.col("grams").alias("a"))
-    right = cut.select(F.col("node").alias("hi"), "fragment", F.col("grams").alias("b"))
-    common = (pairs.join(left, "lo").join(right, ["hi", "fragment"])
-              .groupBy("lo", "hi", "n_lo", "n_hi").agg(F.sum(F.size(F.array_intersect("a", "b"))).alias("common")))
+    overlaps = []
+    for fragment in range(FRAGMENTS):  # one at a time, so that only one fragment's shuffles are on disk
+        cut = fragmented.where(F.col("fragment") == fragment).dropDuplicates(["node"])
+        left = cut.select(F.col("node").alias("lo"), F.col("grams").alias("a"))
+        right = cut.select(F.col("node").alias("hi"), F.col("grams").alias("b"))
+        overlaps.append(materialize(pairs.join(left, "lo").join(right, "hi").select(
+            "lo", "hi", "n_lo", "n_hi", F.size(F.array_intersect("a", "b")).alias("common")), "fragment-overlaps"))
+        free_shuffles(docs.sparkSession)
+    common = functools.reduce(DataFrame.unionByName, overlaps).groupBy("lo", "hi", "n_lo", "n_hi").agg(F.sum("common").alias("common"))
     similar = common.where(100 * F.col("common") >= percent * (F.col("n_lo") + F.col("n_hi") - F.col("common"))).select("lo", "hi")
     links = materialize(similar, "links")
-    discard(pairs, wanted, fragmented)
+    discard(pairs, wanted, fragmented, *overlaps)
     return links
 
 
