@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linetally.operators.joins import checked_broadcast
 from linetally.operators.ordering import top_n_per_group
 from linetally.operators.parsing import parse_lines
 from linetally.operators.partitioning import spread
@@ -78,11 +79,11 @@ def pairs_of_members(df: DataFrame, group: str, member: str, block: int = PAIR_B
     without ever gathering a whole group into one row.
 
     Members are hashed into ceil(size / block) buckets per group, each
-    bucket collected as a sorted array of about ``block`` members. Every
-    pair of buckets (I <= J) of a group is one row, spread over tasks, and
-    expands into the pairs between (or within) its two buckets. A group as
-    large as a third of all rows thus costs many bounded rows, not one huge
-    one.
+    bucket collected as a sorted array of about ``block`` members. A bucket
+    is sent once to each bucket it is paired with (I <= J), where the two
+    expand into the pairs between (or within) them. Bucket pairs meet by
+    (group, I, J), so the pairs of a group as large as a third of all rows
+    are spread over all tasks.
     """
     sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_size"))
     nb = F.greatest(F.ceil(F.col("_size") / F.lit(block)), F.lit(1)).cast("bigint")
@@ -90,9 +91,11 @@ def pairs_of_members(df: DataFrame, group: str, member: str, block: int = PAIR_B
                 .select(group, member, F.pmod(F.xxhash64(member), nb).alias("_k"), nb.alias("_nb")))
     buckets = (bucketed.groupBy(group, "_k", "_nb")
                .agg(F.array_sort(F.collect_list(member)).alias("_m")))
-    left = buckets.select(group, F.col("_k").alias("_i"), F.col("_m").alias("_x"))
-    right = buckets.select(group, F.col("_k").alias("_j"), F.col("_m").alias("_y"))
-    pairs = spread(left.join(right, group).where(F.col("_i") <= F.col("_j")), group, "_i", "_j")
+    left = buckets.select(group, F.col("_k").alias("_i"), F.explode(F.sequence("_k", F.col("_nb") - 1)).alias("_j"),
+                          F.col("_m").alias("_x"))
+    right = buckets.select(group, F.explode(F.sequence(F.lit(0).cast("bigint"), "_k")).alias("_i"), F.col("_k").alias("_j"),
+                           F.col("_m").alias("_y"))
+    pairs = spread(left, group, "_i", "_j").join(spread(right, group, "_i", "_j"), [group, "_i", "_j"])
     same = (pairs.where(F.col("_i") == F.col("_j"))
             .select(group, F.posexplode("_x").alias("_p", a), "_x")
             .select(group, a, F.explode(F.slice("_x", F.col("_p") + 2, F.greatest(F.size("_x"), F.lit(1))))
@@ -166,7 +169,7 @@ def undirected(pairs: DataFrame, a: str = "lo", b: str = "hi") -> DataFrame:
 
 def mutual_friends(adj: DataFrame) -> DataFrame:
     """Per pair, the distinct ids that are mutual friends of both."""
-    mutual = undirected(mutual_edges(edges(adj)))
+    mutual = undirected(materialize(mutual_edges(edges(adj)), "mutual-edges"))
     pairs = pairs_of_members(mutual, "node", "nbr")
     return pairs.groupBy("person_a", "person_b").agg(join_sorted(F.collect_list("node")).alias("common"))
 
@@ -195,7 +198,7 @@ def triangles(adj: DataFrame) -> DataFrame:
     closed by a mutual edge is a triangle, found exactly once at its lowest
     vertex.
     """
-    m = mutual_edges(edges(adj))
+    m = materialize(mutual_edges(edges(adj)), "mutual-edges")
     und = undirected(m)
     deg = und.groupBy("node").agg(F.count(F.lit(1)).alias("deg"))
     ranked = (und.join(deg, "node")
@@ -274,27 +277,24 @@ def hops_from(adj: DataFrame, source: str) -> DataFrame:
     """Breadth-first hop counts from ``source`` over undirected listing edges.
 
     One round per hop: the frontier joins the edge list and unvisited
-    neighbours become the next frontier. Frontier and visited nodes are
-    written to the checkpoint folder each round.
+    neighbours become the next frontier. Each frontier is written once to
+    the checkpoint folder; together they are the visited nodes.
     """
     nbrs = materialize(undirected(undirected_listing_edges(adj)), "hop-edges")
     spark = adj.sparkSession
     present = people(adj).where(F.col("person") == source).limit(1).count() > 0
     if not present:
         return spark.createDataFrame([], "person string, hops int")
-    visited = spark.createDataFrame([(source, 0)], "person string, hops int")
-    frontier = visited
-    hop = 0
-    while True:
-        hop += 1
+    frontier = materialize(spark.createDataFrame([(source, 0)], "person string, hops int"), "hop-frontier")
+    folders = []
+    while frontier.limit(1).count():
+        folders.append(frontier.scratch_folder)
+        visited = spark.read.schema("person string, hops int").parquet(*folders)
         reached = (frontier.join(nbrs, frontier["person"] == nbrs["node"])
                    .select(F.col("nbr").alias("person")).distinct()
                    .join(visited, "person", "left_anti")
-                   .select("person", F.lit(hop).alias("hops")))
+                   .select("person", F.lit(len(folders)).alias("hops")))
         frontier = materialize(reached, "hop-frontier")
-        if frontier.limit(1).count() == 0:
-            break
-        visited = materialize(visited.unionByName(frontier), "hop-visited")
     return visited
 
 
@@ -345,19 +345,35 @@ def pagerank(adj: DataFrame, damping: float = 0.85, tol: float = 1e-5, max_iter:
     return ranks.select("person", "rank")
 
 
+def two_hops(listings: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
+    """(person, via, suggestion) for every listing of a listed friend, except of the person itself.
+
+    The people who list a hot friend are hashed into blocks of about
+    ``block``; the friend's own list is repeated for each block, and the two
+    meet by (friend, block), so no friend's rows all form in one task.
+    """
+    hot = materialize(listings.groupBy(F.col("friend").alias("via")).agg(F.ceil(F.count(F.lit(1)) / block).alias("_blocks"))
+                      .where("_blocks > 1"), "hot-friends")
+    hot = checked_broadcast(hot)
+    blocks = F.coalesce("_blocks", F.lit(1).cast("bigint"))
+    first = (listings.select(F.col("owner").alias("person"), F.col("friend").alias("via")).join(hot, "via", "left")
+             .select("via", F.pmod(F.xxhash64("person"), blocks).alias("_block"), "person"))
+    second = (listings.select(F.col("owner").alias("via"), F.col("friend").alias("suggestion")).join(hot, "via", "left")
+              .select("via", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)).alias("_block"), "suggestion"))
+    return (spread(first, "via", "_block").join(spread(second, "via", "_block"), ["via", "_block"])
+            .where(F.col("person") != F.col("suggestion")).select("person", "via", "suggestion"))
+
+
 def recommendations(adj: DataFrame, k: int = 5) -> DataFrame:
     """Up to ``k`` ids per person that it does not list, scored by how many
     of its listed friends list them; ties by id.
 
-    The two-hop join is on the middle friend; each (person, candidate)
-    count is combined map-side right after the join, and the per-person
-    top-k is cut inside each map task before the final shuffle.
+    Each (person, candidate) count is combined map-side right after the
+    two-hop join, and the per-person top-k is cut inside each map task
+    before the final shuffle.
     """
-    e = edges(adj)
-    first = spread(e.select(F.col("owner").alias("person"), F.col("friend").alias("via")), "person")
-    second = e.select(F.col("owner").alias("via"), F.col("friend").alias("suggestion"))
-    cand = (first.join(second, "via").where(F.col("person") != F.col("suggestion"))
-            .groupBy("person", "suggestion").agg(F.count(F.lit(1)).alias("score")))
+    e = materialize(edges(adj), "listings")
+    cand = two_hops(e).groupBy("person", "suggestion").agg(F.count(F.lit(1)).alias("score"))
     fresh = cand.join(e.select(F.col("owner").alias("person"), F.col("friend").alias("suggestion")),
                       ["person", "suggestion"], "left_anti")
     top = top_n_per_group(fresh, ["person"], k, [F.col("score").desc(), F.col("suggestion").asc()])

@@ -137,6 +137,28 @@ def test_bucketed_member_pairs_equal_all_pairs(spark):
     assert got == want
 
 
+def _largest_share(df):
+    """Share of the rows that the fullest task makes."""
+    sizes = [r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def test_pairs_of_one_dominant_group_are_spread(spark):
+    df = spark.range(600).select(F.lit("star").alias("grp"), F.col("id").cast("string").alias("member"))
+    pairs = g.pairs_of_members(df, "grp", "member", block=20)
+    assert pairs.distinct().count() == 600 * 599 // 2
+    assert _largest_share(pairs) < 0.3
+
+
+def test_two_hops_over_one_dominant_friend_are_spread(spark):
+    fans = spark.range(800).select(F.concat(F.lit("p"), "id").alias("owner"), F.lit("star").alias("friend"))
+    own = spark.range(50).select(F.lit("star").alias("owner"), F.concat(F.lit("p"), "id").alias("friend"))
+    hops = g.two_hops(fans.unionByName(own), block=20)
+    assert hops.where("via = 'star'").distinct().count() == hops.where("via = 'star'").count() == 800 * 50 - 50
+    assert hops.where("via <> 'star'").count() == 0  # they lead back to the star
+    assert _largest_share(hops) < 0.3
+
+
 def test_common_friends_over_several_folders(spark, scratch):
     import os
     from linetally.plans.graph import common_friends_from_text, write_common_friends
