@@ -5,8 +5,9 @@ boilerplate. They are counted for every host; a document that consists of
 little else is depleted and rejected. All of it is DataFrame expressions.
 
 Copies of one document share all their lines without any being boilerplate.
-So a line's documents are told apart by the longest word of their other lines,
-which even edited copies have in common, and a group of copies counts about once.
+So documents are first counted for every line, and lines found in many of them
+are counted again by what their documents hold besides such lines: exact copies
+then count once. Copies with an edited line hold different text and count each.
 """
 
 from __future__ import annotations
@@ -80,11 +81,20 @@ def repeated_words(keys: Column) -> Column:
         let(let(sorted_windows(k), places), covered)))
 
 
+def filled_lines(text: Column) -> Column:
+    """The lines of ``text`` that hold a word."""
+    return F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^ \t\n\x0B\f\r]"))
+
+
+def line_hash(line: Column) -> Column:
+    """Lines are compared without case and outer blanks."""
+    return F.xxhash64(F.trim(F.lower(line)))
+
+
 def measures(text: Column) -> Column:
     """Counts and lines of one text as a struct; a null text has no words.
 
-    ``lines`` holds hash, length and longest word of every line with a word,
-    compared without case and outer blanks.
+    ``lines`` holds hash and length of every line with a word.
     """
     def of_words(w: Column) -> Column:
         return let(word_keys(w), lambda keys: F.struct(
@@ -94,26 +104,38 @@ def measures(text: Column) -> Column:
     def of_lines(lines: Column) -> Column:
         return F.struct(
             (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
-            F.transform(lines, lambda x: F.struct(F.xxhash64(F.trim(F.lower(x))).alias("line"), F.char_length(x).alias("chars"),
-                                                  F.array_max(word_keys(words(x))).alias("longest"))).alias("lines"))
+            F.transform(lines, lambda x: F.struct(line_hash(x).alias("line"), F.char_length(x).alias("chars"))).alias("lines"))
 
     return let(F.coalesce(text, F.lit("")), lambda t: F.struct(
         let(words(t), of_words).alias("words"), F.regexp_count(t, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
-        let(F.filter(F.split(t, "\n"), lambda line: line.rlike(r"[^ \t\n\x0B\f\r]")), of_lines).alias("lines")))
-
-
-def boilerplate_lines(measured: DataFrame, host: str, share: float, least: int) -> DataFrame:
-    """``host`` and ``line`` (hash) of lines that more documents of the host carry than the limits allow."""
-    rows = measured.select(F.col(host).alias("host"), F.col("_lines").alias("lines"),
-                           F.array_max(F.transform("_lines", lambda x: F.struct(x["longest"], x["line"]))).alias("first"))
-    second = F.array_max(F.transform(F.filter("lines", lambda x: x["line"] != F.col("first.line")), lambda x: x["longest"]))
-    document = F.when(F.col("line") == F.col("first.line"), F.coalesce("second", "first.longest")).otherwise(F.col("first.longest"))
-    counts = (rows.select("host", "first", second.alias("second"), F.explode(F.array_distinct("lines.line")).alias("line"))
-              .select("host", "line", document.alias("document")).groupBy("host", "line").agg(F.count_distinct("document").alias("documents"))
-              .where(F.col("documents") > least))
+        let(filled_lines(t), of_lines).alias("lines")))
+
+
+def lines_by_host(lines: DataFrame) -> DataFrame:
+    """One row per host with its ``_common`` lines, marked for broadcast if they are few enough."""
+    by_host = lines.groupBy("host").agg(F.collect_set("line").alias("_common")).withColumnRenamed("host", "_site")
+    return F.broadcast(by_host) if lines.count() <= BROADCAST_LINES else by_host
+
+
+def boilerplate_lines(rows: DataFrame, share: float, least: int) -> DataFrame:
+    """``host`` and ``line`` (hash) of lines that more documents of the host carry than the limits allow.
+
+    ``rows`` has the ``host`` and the distinct ``lines`` of every document.
+    """
     sizes = rows.groupBy("host").agg(F.count(F.lit(1)).alias("size"))
-    return (counts.alias("c").join(sizes.alias("s"), F.col("c.host").eqNullSafe(F.col("s.host")))
-            .where(F.col("documents") > share * F.col("size")).select("c.host", "line"))
+
+    def above_limits(counts: DataFrame) -> DataFrame:
+        return (counts.where(F.col("documents") > least).alias("c").join(sizes.alias("s"), F.col("c.host").eqNullSafe(F.col("s.host")))
+                .where(F.col("documents") > share * F.col("size")).select("c.host", "line"))
+
+    frequent = materialize(above_limits(
+        rows.select("host", F.explode("lines").alias("line")).groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents"))),
+        "frequent-lines")
+    return above_limits(
+        rows.join(lines_by_host(frequent), F.col("host").eqNullSafe(F.col("_site")))
+        .select("host", F.xxhash64(F.array_except("lines", "_common")).alias("rest"),
+                F.explode(F.array_intersect("lines", "_common")).alias("line"))
+        .groupBy("host", "line").agg(F.count_distinct("rest").alias("documents")))
 
 
 RESULTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "left_share", "base_failed", "kept")
@@ -129,7 +151,7 @@ def quality_rules(docs: DataFrame, text: str = "text", host: str = "source", min
     fails. Rows with a null host form one host. Input columns named like the
     results are replaced; all others pass through, the text only if
     ``with_text``. Measures are stored in the checkpoint folder while lines
-    are counted; with the text they are taken again instead, as a copy of all
+    are counted; with the text only the lines' hashes are, as a copy of all
     texts would cost more.
     """
     own = [c for c in docs.columns if c not in RESULTS and (with_text or c != text)]
@@ -141,10 +163,11 @@ def quality_rules(docs: DataFrame, text: str = "text", host: str = "source", min
         .withColumnRenamed("lines", "_lines"))
     if not with_text:
         measured = materialize(measured, "quality-measures")
-    common = materialize(boilerplate_lines(measured, "_host", line_share, line_documents), "boilerplate-lines")
-    by_host = common.groupBy("host").agg(F.collect_set("line").alias("_common")).withColumnRenamed("host", "_site")
-    if common.count() <= BROADCAST_LINES:
-        by_host = F.broadcast(by_host)
+        rows = measured.select(F.col("_host").alias("host"), F.array_distinct("_lines.line").alias("lines"))
+    else:
+        hashes = F.array_distinct(F.transform(filled_lines(F.coalesce(F.col(text), F.lit(""))), line_hash))
+        rows = materialize(docs.select(F.col(host).alias("host"), hashes.alias("lines")), "document-lines")
+    common = materialize(boilerplate_lines(rows, line_share, line_documents), "boilerplate-lines")
 
     def chars(lines: Column) -> Column:
         return F.aggregate(lines, F.lit(0).cast("long"), lambda a, x: a + x["chars"])
@@ -153,7 +176,7 @@ def quality_rules(docs: DataFrame, text: str = "text", host: str = "source", min
         1 - chars(F.filter("_lines", lambda x: F.array_contains("_common", x["line"]))) / chars(F.col("_lines")))
     failed = ((F.col("n_words") < min_words)
               | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words")))
-    return (measured.join(by_host, F.col("_host").eqNullSafe(F.col("_site")), "left")
+    return (measured.join(lines_by_host(common), F.col("_host").eqNullSafe(F.col("_site")), "left")
             .withColumn("left_share", left).withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & (F.col("left_share") >= min_left))
             .select(*own, *RESULTS))
