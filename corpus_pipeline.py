@@ -14,7 +14,7 @@ from linetally.sources.tables import read_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short, repetitive and depleted documents."""
+    """Drop short, repetitive and depleted documents, and boilerplate lines from the others."""
     return document_rules.good_documents(docs)
 
 

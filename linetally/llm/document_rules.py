@@ -150,11 +150,13 @@ def quality_rules(docs: DataFrame, text: str = "text", host: str = "source", min
     those and for depleted documents. A null or empty text has no words and
     fails. Rows with a null host form one host. Input columns named like the
     results are replaced; all others pass through, the text only if
-    ``with_text``. Measures are stored in the checkpoint folder while lines
+    ``with_text``, which also adds ``left_text``, the text without its
+    boilerplate lines. Measures are stored in the checkpoint folder while lines
     are counted; with the text only the lines' hashes are, as a copy of all
     texts would cost more.
     """
-    own = [c for c in docs.columns if c not in RESULTS and (with_text or c != text)]
+    results = (*RESULTS, "left_text") if with_text else RESULTS
+    own = [c for c in docs.columns if c not in results and (with_text or c != text)]
     # A generator's result is computed once per row; filters on it can't be
     # pushed below it, where they would measure the text again.
     measured = (
@@ -176,15 +178,18 @@ def quality_rules(docs: DataFrame, text: str = "text", host: str = "source", min
         1 - chars(F.filter("_lines", lambda x: F.array_contains("_common", x["line"]))) / chars(F.col("_lines")))
     failed = ((F.col("n_words") < min_words)
               | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words")))
-    return (measured.join(lines_by_host(common), F.col("_host").eqNullSafe(F.col("_site")), "left")
-            .withColumn("left_share", left).withColumn("base_failed", failed)
-            .withColumn("kept", ~F.col("base_failed") & (F.col("left_share") >= min_left))
-            .select(*own, *RESULTS))
+    judged = (measured.join(lines_by_host(common), F.col("_host").eqNullSafe(F.col("_site")), "left")
+              .withColumn("left_share", left).withColumn("base_failed", failed)
+              .withColumn("kept", ~F.col("base_failed") & (F.col("left_share") >= min_left)))
+    if with_text:
+        others = F.filter(F.split(text, "\n"), lambda line: ~F.array_contains("_common", line_hash(line)))
+        judged = judged.withColumn("left_text", F.when(F.col("left_share") < 1, F.array_join(others, "\n")).otherwise(F.col(text)))
+    return judged.select(*own, *results)
 
 
 def good_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that pass the quality rules."""
-    return quality_rules(docs, with_text=True).where("kept").select(*docs.columns)
+    """The rows of ``docs`` that pass the quality rules, their texts without boilerplate lines."""
+    return quality_rules(docs, with_text=True).where("kept").withColumn("text", F.col("left_text")).select(*docs.columns)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
