@@ -260,16 +260,15 @@ def find_secrets(docs: DataFrame, field: Field, text: str = "text") -> DataFrame
 def redact_secrets(docs: DataFrame, mark: str = "[secret]", text: str = "text") -> DataFrame:
     """``docs`` with every found secret replaced by ``mark``; no row is dropped."""
     found = find_secrets(docs, train(docs))
-    # From the last span to the first, so earlier positions stay valid. Spans
-    # that overlap one already replaced are cut at its start.
-    step = F.aggregate(
-        F.reverse("secrets"), F.struct(F.col(text).alias("text"), F.lit(2**31 - 1).alias("limit")),
+    # From the first span to the last; spans that overlap are replaced as one.
+    clean = F.aggregate(
+        "secrets", F.struct(F.lit("").alias("text"), F.lit(0).alias("end")),
         lambda a, s: F.struct(
-            F.when(s["end"] <= a["limit"], F.concat(F.substring(a["text"], F.lit(1), s["start"]), F.lit(mark),
-                                                    F.substring(a["text"], s["end"] + 1, F.lit(2**31 - 1))))
-            .otherwise(F.concat(F.substring(a["text"], F.lit(1), s["start"]), F.substring(a["text"], a["limit"] + 1, F.lit(2**31 - 1))))
-            .alias("text"), s["start"].alias("limit")))
-    clean = F.when(F.size("secrets") > 0, step["text"]).otherwise(F.col(text))
+            F.when(s["start"] < a["end"], a["text"])
+            .otherwise(F.concat(a["text"], F.substring(text, a["end"] + 1, s["start"] - a["end"]), F.lit(mark))).alias("text"),
+            F.greatest(a["end"], s["end"]).alias("end")),
+        lambda a: F.concat(a["text"], F.substring(text, a["end"] + 1, F.lit(2**31 - 1))))
+    clean = F.when(F.size("secrets") > 0, clean).otherwise(F.col(text))
     return found.withColumn(text, clean).select(*docs.columns)
 
 
