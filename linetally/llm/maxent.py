@@ -9,7 +9,8 @@ The probability of a word given the words before it has three factors:
 Class and slot depend on hash buckets: which word came before, which two words
 came before, and which word came two places before (a skip). The weights are
 trained by gradient steps that every task takes over its own documents, starting
-from common weights; the changes of all tasks are averaged. Word counts come
+from common weights; the changes of all tasks are averaged, and further rounds
+start from there until documents set aside gain no more. Word counts come
 from all training documents and are joined, not shipped; only the counts of the
 ``FREQUENT`` most frequent words are.
 """
@@ -36,8 +37,12 @@ BUCKETS = 1 << 13
 CONTEXTS = 3
 FREQUENT = 100_000
 SMOOTHING = 0.1
-ROUNDS = 1
 RATE = 0.5
+# One in so many training documents only judges the weights. Rounds end when
+# one raises the judges' mean log-probability per token by less than this.
+JUDGING = 64
+LEAST_RISE = 0.001
+MOMENTUM = 0.8  # share of the last round's change that the next one repeats
 STEP_TOKENS = 1 << 15
 
 END = np.uint64(0x2545F4914F6CDD1D)  # the token that closes every text
@@ -138,31 +143,66 @@ def learn(model: Model, t: Tokens, rate: float) -> None:
             _climb(model.slot_weights[k], inner[k], second, rate)
 
 
-def train(docs: DataFrame, place_counts: np.ndarray, text: str = "text", rounds: int = ROUNDS, rate: float = RATE) -> Model:
-    """Train on all of ``docs``. The biases start from ``place_counts``, so an untrained model is the unigram model."""
+def likelihood(docs: DataFrame, model: Model, text: str) -> float | None:
+    """Mean log-probability of the classes and slots of all tokens of ``docs``; None without any."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, text):
+            t = tokens(batch.column(text))
+            yield pa.record_batch({"log": [float(log_places(shared.value, t).sum())], "n": [len(t.words)]})
+
+    return docs.select(text).mapInArrow(judge, "log double, n long").agg(F.sum("log") / F.sum("n")).first()[0]
+
+
+def train(docs: DataFrame, place_counts: np.ndarray, text: str = "text", rate: float = RATE) -> Model:
+    """Train on ``docs`` until the likelihood of those set aside to judge it stops rising.
+
+    The biases start from ``place_counts``, so an untrained model is the
+    unigram model. If no document falls to the judging ones, as in tables of a
+    few rows, one round is made.
+    """
     totals = place_counts.reshape(CLASSES, SLOTS) + 1.0
     model = Model(np.zeros((CONTEXTS, BUCKETS, CLASSES), np.float32), np.zeros((CONTEXTS, BUCKETS, SLOTS), np.float32),
                   np.log(totals.sum(1) / totals.sum()).astype(np.float32),
                   np.log(totals / totals.sum(1, keepdims=True)).astype(np.float32))
-    for _ in range(rounds):
-        shared = docs.sparkSession.sparkContext.broadcast(model)
-
-        def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own, seen = Model(*(x.copy() for x in shared.value)), 0
-            for batch in slices(batches, text):
-                t = tokens(batch.column(text))
-                learn(own, t, rate)
-                seen += len(t.words)
-            change = [(x - y) * seen for x, y in zip(own[:2], shared.value[:2])]
-            yield pa.record_batch({"change": pa.array([np.stack(change).astype(np.float32).tobytes()], pa.binary()), "seen": [seen]})
-
-        parts = docs.select(text).mapInArrow(step, "change binary, seen long").rdd.map(lambda r: (np.frombuffer(r[0], np.float32), r[1]))
-        if not parts.getNumPartitions():
-            break
-        change, seen = parts.treeReduce(lambda a, b: (a[0] + b[0], a[1] + b[1]), 3)
-        change = change.reshape(2, *model.class_weights.shape) / max(seen, 1)
-        model = model._replace(class_weights=model.class_weights + change[0], slot_weights=model.slot_weights + change[1])
-    return model
+    judging = F.coalesce(F.xxhash64(text) % JUDGING == 0, F.lit(False))
+    judges, docs = docs.where(judging), docs.where(~judging)
+    reached, change = likelihood(judges, model, text), 0.0
+    while True:
+        plain = not np.any(change)
+        change = MOMENTUM * change + mean_change(docs, model, text, rate)
+        trained = model._replace(class_weights=model.class_weights + change[0], slot_weights=model.slot_weights + change[1])
+        now = None if reached is None else likelihood(judges, trained, text)
+        if now is None:
+            return trained
+        risen = now >= reached + LEAST_RISE
+        if now > reached:
+            model, reached = trained, now
+        if not risen:
+            if plain:
+                return model
+            change = 0.0  # the repeated change may have gone too far, so only a round without one can be the last
+
+
+def mean_change(docs: DataFrame, model: Model, text: str, rate: float) -> np.ndarray:
+    """By how much the steps that every task takes from ``model`` change its class and slot weights, averaged by tokens."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, seen = Model(*(x.copy() for x in shared.value)), 0
+        for batch in slices(batches, text):
+            t = tokens(batch.column(text))
+            learn(own, t, rate)
+            seen += len(t.words)
+        change = [(x - y) * seen for x, y in zip(own[:2], shared.value[:2])]
+        yield pa.record_batch({"change": pa.array([np.stack(change).astype(np.float32).tobytes()], pa.binary()), "seen": [seen]})
+
+    parts = docs.select(text).mapInArrow(step, "change binary, seen long").rdd.map(lambda r: (np.frombuffer(r[0], np.float32), r[1]))
+    if not parts.getNumPartitions():
+        return np.zeros((2, *model.class_weights.shape), np.float32)
+    change, seen = parts.treeReduce(lambda a, b: (a[0] + b[0], a[1] + b[1]), 3)
+    return change.reshape(2, *model.class_weights.shape) / np.float32(max(seen, 1))
 
 
 def word_counts(docs: DataFrame, text: str) -> DataFrame:
