@@ -29,11 +29,11 @@ MIN_TOKENS = 12
 # English three-letter month abbreviations, January first.
 MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
 
-# dd/Mon/yyyy:HH:mm:ss and nothing else around it (a one-digit day is padded first).
-PADDED_WALL_CLOCK = r"^[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+# dd/Mon/yyyy:HH:mm:ss and nothing else around it, no line break either (a one-digit day is padded first).
+PADDED_WALL_CLOCK = r"^[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 # Zone token: +hhmm or -hhmm followed by the closing bracket.
-ZONE = r"^([+-])([0-9]{2})([0-9]{2})\]$"
+ZONE = r"^([+-])([0-9]{2})([0-9]{2})\]\z"
 
 
 def tokens(line: Column | str = "line") -> Column:

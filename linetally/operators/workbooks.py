@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linetally.functions import cells as c
+from linetally.operators.joins import checked_broadcast
+from linetally.operators.stats import exact_medians
 
 ROW_KEY = ["path", "sheet_index", "row_index"]
 
@@ -97,3 +99,17 @@ def peak_hour(recs: DataFrame) -> DataFrame:
     per_hour = recs.groupBy("path", "hour").agg(F.sum("flow").alias("flow"))
     w = Window.partitionBy("path").orderBy(F.col("flow").desc(), F.col("hour").asc())
     return per_hour.withColumn("_r", F.row_number().over(w)).where("_r = 1").select("path", "hour", "flow")
+
+
+def with_typical_flow(recs: DataFrame, limit: int = 100) -> DataFrame:
+    """Records with ``median_flow``, their file's exact median, and ``outlier``: flow above ``limit`` times it.
+
+    Files with a median of 0 or less have no outliers. The comparison is in
+    whole numbers, so huge flows don't round.
+    """
+    wide = "decimal(38,0)"
+    medians = exact_medians(recs, "path", "flow").select(
+        "path", (F.col("low").cast(wide) + F.col("high").cast(wide)).cast(wide).alias("_twice"))
+    return (recs.join(checked_broadcast(medians), "path")
+            .withColumn("outlier", (F.col("_twice") > 0) & (F.col("flow").cast("decimal(20,0)") * 2 > F.col("_twice") * limit))
+            .withColumn("median_flow", F.col("_twice").cast("double") / 2).drop("_twice"))

@@ -8,14 +8,17 @@ malformed lines out; ``write_*`` jobs also store them in a quarantine.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.operators import stats
 from linetally.operators.ordering import sort_within_keys, top_n, with_positions
 from linetally.operators.parsing import parsed, quarantined
+from linetally.session import scratch_path
 from linetally.sources.tables import read_line_table
-from linetally.sources.text import write_text
+from linetally.sources.text import read_numbered_lines, write_text
 
 
 def _parsed(spark: SparkSession, data_dir: str, table: str, dialect: str) -> DataFrame:
@@ -72,8 +75,16 @@ def totals_by_value_desc(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("pos", "name", "total")
 
 
-def write_totals_by_value_desc(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+def _quarantine(spark: SparkSession, data_dir: str, table: str, dialect: str, quarantine_dir: str | None) -> None:
+    """Store the malformed lines of a table as Parquet, if a folder for them is given."""
+    if quarantine_dir is not None:
+        bad = quarantined(read_line_table(spark, data_dir, table), dialect, table)
+        bad.write.mode("errorifexists").parquet(quarantine_dir)
+
+
+def write_totals_by_value_desc(spark: SparkSession, data_dir: str, out_dir: str, quarantine_dir: str | None = None) -> None:
     """Write ``name<TAB>total`` lines; part files in name order hold them largest first."""
+    _quarantine(spark, data_dir, "measure_lines", "measure", quarantine_dir)
     write_text(parsed_totals(spark, data_dir).orderBy(*totals_order(), "file", "offset"), out_dir, ["name", "total"])
 
 
@@ -92,8 +103,9 @@ def int_pairs_secondary_sort(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("pos", "first", "second")
 
 
-def write_int_pairs_secondary_sort(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+def write_int_pairs_secondary_sort(spark: SparkSession, data_dir: str, out_dir: str, quarantine_dir: str | None = None) -> None:
     """Write ``first<TAB>second`` lines in order across part files in name order."""
+    _quarantine(spark, data_dir, "int_pair_lines", "int_pair", quarantine_dir)
     write_text(parsed_int_pairs(spark, data_dir).orderBy(*pair_order(), "file", "offset"), out_dir, ["first", "second"])
 
 
@@ -116,10 +128,36 @@ def distinct_text_pairs_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_positions(pairs, pair_order()).select("pos", "first", "second")
 
 
-def write_distinct_text_pairs_sorted(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Write distinct ``first<TAB>second`` lines in order across part files in name order."""
+def write_distinct_text_pairs_sorted(spark: SparkSession, data_dir: str, out_dir: str, quarantine_dir: str | None = None) -> None:
+    """Write distinct pairs, one space between, in order across part files in name order."""
+    _quarantine(spark, data_dir, "text_pair_lines", "text_pair", quarantine_dir)
     pairs = parsed_text_pairs(spark, data_dir).select("first", "second").distinct()
-    write_text(pairs.orderBy(*pair_order()), out_dir)
+    write_text(pairs.orderBy(*pair_order()), out_dir, sep=" ")
+
+
+SORTED_REPORTS = {
+    "totals_by_value_desc": write_totals_by_value_desc,
+    "int_pairs_secondary_sort": write_int_pairs_secondary_sort,
+    "distinct_text_pairs_sorted": write_distinct_text_pairs_sorted,
+}
+
+
+def write_sorted_reports(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write each sorted report to ``out_dir/<report>`` and its malformed lines to ``out_dir/malformed/<report>``.
+
+    Fails if a report's folder exists.
+    """
+    for report, write in SORTED_REPORTS.items():
+        write(spark, data_dir, f"{out_dir}/{report}", f"{out_dir}/malformed/{report}")
+
+
+def sorted_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three sorted reports written to new folders and read back: ``report``, ``pos`` and ``line``."""
+    out_dir = scratch_path(spark, "sorted-reports")
+    write_sorted_reports(spark, data_dir, out_dir)
+    return reduce(DataFrame.unionByName, [
+        read_numbered_lines(spark, f"{out_dir}/{report}").select(F.lit(report).alias("report"), "pos", "line")
+        for report in SORTED_REPORTS])
 
 
 def grouped_pair_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,3 +257,8 @@ PARSED_TEXT_PAIRS_SQL = "WITH " + TEXT_PAIRS_SQL + "SELECT * FROM good WHERE sec
 DISTINCT_TEXT_PAIRS_SORTED_SQL = "WITH " + TEXT_PAIRS_SQL + """
 , d AS (SELECT DISTINCT first, second FROM good WHERE second IS NOT NULL)
 SELECT row_number() OVER (ORDER BY first COLLATE "binary", second) AS pos, first, second FROM d"""
+
+SORTED_REPORT_FILES_SQL = f"""
+SELECT 'totals_by_value_desc' AS report, pos, name || chr(9) || total AS line FROM ({TOTALS_BY_VALUE_DESC_SQL})
+UNION ALL SELECT 'int_pairs_secondary_sort', pos, first || chr(9) || second FROM ({INT_PAIRS_SECONDARY_SORT_SQL})
+UNION ALL SELECT 'distinct_text_pairs_sorted', pos, first || ' ' || second FROM ({DISTINCT_TEXT_PAIRS_SORTED_SQL})"""

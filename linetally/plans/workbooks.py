@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from linetally.operators import workbooks as wb
 from linetally.plans.weblog import hour_of_day_hits
+from linetally.session import materialize
 from linetally.sources.tables import read_table
 from linetally.sources.text import write_text
 
@@ -55,6 +56,20 @@ def station_peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return wb.peak_hour(flow_records(spark, data_dir))
 
 
+def workbook_outlier_rows(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
+    """Traffic readings above ``limit`` times their workbook's median."""
+    return (wb.with_typical_flow(flow_records(spark, data_dir), limit).where("outlier")
+            .select(*wb.ROW_KEY, "flow", "median_flow"))
+
+
+def write_flow_without_outliers(spark: SparkSession, data_dir: str, out_dir: str, quarantine_dir: str,
+                                limit: int = 100) -> None:
+    """Store the outliers in a quarantine table and all other records in a clean one; fails if either exists."""
+    judged = materialize(wb.with_typical_flow(flow_records(spark, data_dir), limit), "judged-flow")
+    judged.where("outlier").select(*wb.ROW_KEY, "flow", "median_flow").write.mode("errorifexists").parquet(quarantine_dir)
+    judged.where("not outlier").select(*wb.ROW_KEY, "hour", "flow").write.mode("errorifexists").parquet(out_dir)
+
+
 def flow_vs_hits_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Workbook traffic and valid log hits per hour of day, side by side.
 
@@ -119,3 +134,8 @@ DAILY_HOURLY_FLOW_SQL = "WITH " + CELLS_SQL + """
   FROM fields)
 SELECT CAST(ts AS DATE) AS day, strftime(ts, '%H') AS hour, CAST(sum(flow) AS BIGINT) AS flow
 FROM timed WHERE ts IS NOT NULL AND flow IS NOT NULL GROUP BY 1, 2"""
+
+WORKBOOK_OUTLIER_ROWS_SQL = "WITH " + CELLS_SQL + """
+, m AS (SELECT path, median(flow) AS median_flow FROM recs GROUP BY path)
+SELECT path, sheet_index, row_index, flow, median_flow FROM recs JOIN m USING (path)
+WHERE median_flow > 0 AND flow > 100 * median_flow"""

@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linetally.session import materialize
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of a text file or folder of files: ``value`` string."""
@@ -24,6 +26,24 @@ def read_lines_multi(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return spark.read.text(list(paths))
 
 
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``pos`` and ``line`` of all lines of a folder's text files, numbered from 1.
+
+    Files are read in order of their names, each from top to bottom. A line
+    ends at a line feed only. A file that is read in several splits is
+    numbered split by split: a line's place in its split, plus the lines of
+    all splits before it, of which one row each is gathered.
+    """
+    split = ["file", "start"]
+    lines = materialize(spark.read.option("lineSep", "\n").text(path).select(
+        F.col("value").alias("line"), F.col("_metadata.file_name").alias("file"),
+        F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("row")), "numbered-lines")
+    sizes = lines.groupBy(*split).agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n"))
+    before = Window.orderBy(*split).rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(*split, (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return lines.join(starts, split).select((F.col("row") + F.col("shift")).alias("pos"), "line")
+
+
 def render_line(columns: Sequence[Column | str], sep: str = "\t") -> Column:
     """Fields joined by ``sep``; a NULL field is written as empty text.
 

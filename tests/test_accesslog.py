@@ -91,12 +91,20 @@ def test_referer_domain_rule(spark, referer, domain):
     ("10/Mar/2024:10:00:00x", None),
     ("10/Mar/2024:24:00:00", None),
     ("10/Mar/2024:10:00:60", None),
+    ("10/Mar/2024:10:00:00\r", None),
+    ("10/Mar/2024:10:00:00\n", None),
 ])
 def test_wall_clock_reading(spark, time_text, expected):
     line = f'1.1.1.1 - - [{time_text} +0000] "GET / HTTP/1.1" 200 1 "-" "a b"'
     assert wl.parse_access_log(lines_df(spark, [line])).first().hour == expected
 
 
+@pytest.mark.parametrize("zone,reads", [("+0000]", True), ("+0000]\r", False), ("+0000]\n", False), ("+0000", False)])
+def test_zones_end_with_their_bracket(spark, zone, reads):
+    line = f'1.1.1.1 - - [10/Mar/2024:10:00:00 {zone} "GET / HTTP/1.1" 200 1 "-" "a b"'
+    assert (wl.parse_access_log(lines_df(spark, [line])).first().instant is not None) == reads
+
+
 def test_hours_do_not_depend_on_session_zone(spark):
     # 02:30 on 10 March 2024 does not exist in New York; the wall-clock
     # hour as written must still be 02.

@@ -3,8 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+
+from pyspark.sql import functions as F
 
 from linetally.operators import workbooks as wb
+from linetally.operators.stats import exact_medians
+from linetally.operators.workbooks import with_typical_flow
+from linetally.plans import workbooks
 
 CELLS = "array<struct<col:int,kind:string,flag:boolean,number:double,ts:timestamp_ntz,text:string>>"
 
@@ -63,3 +69,21 @@ def test_daily_flow_needs_full_timestamps(spark):
 def test_file_totals(spark):
     r = wb.file_totals(rows(spark)).first()
     assert (r.sheets, r.data_rows, r.good_rows, r.flow) == (2, 5, 3, 157)
+
+
+def test_exact_medians_of_any_whole_numbers(spark):
+    rng = random.Random(2)
+    groups = {"ties": [5] * 7 + [9], "one": [-3], "ends": [-(1 << 63), (1 << 63) - 1, 0, 1], "two": [1 << 40, (1 << 40) + 1]}
+    groups |= {f"g{i}": [rng.choice([rng.randint(-5, 5), rng.randint(-(1 << 62), 1 << 62), 70_000]) for _ in range(rng.randint(1, 30))]
+               for i in range(20)}
+    rows = spark.createDataFrame([(g, v) for g, values in groups.items() for v in values], "g string, v bigint")
+    got = {r.g: (r.low, r.high) for r in exact_medians(rows, "g", "v").collect()}
+    assert got == {g: (sorted(v)[(len(v) - 1) // 2], sorted(v)[len(v) // 2]) for g, v in groups.items()}
+
+
+def test_outliers_and_clean_rows_are_all_records(spark, sf001, tmp_path):
+    workbooks.write_flow_without_outliers(spark, sf001, str(tmp_path / "clean"), str(tmp_path / "outliers"))
+    clean, outliers = spark.read.parquet(str(tmp_path / "clean")), spark.read.parquet(str(tmp_path / "outliers"))
+    assert clean.count() + outliers.count() == workbooks.flow_records(spark, sf001).count() and outliers.count() > 0
+    scaled = workbooks.flow_records(spark, sf001).withColumn("flow", F.col("flow") * 7)
+    assert with_typical_flow(scaled).where("outlier").count() == outliers.count()
