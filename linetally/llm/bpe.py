@@ -39,6 +39,9 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 # letters costs n log n instead of one round per merge for the whole batch.
 LONG_PIECE = 64
 
+# Decoding works on about so many tokens at once.
+SLICE_TOKENS = 1_000_000
+
 # --- splitting -------------------------------------------------------------
 
 LETTER, NUMBER, OTHER, SPACE_INNER, SPACE_JOINS, SPACE_ALONE, SHORT_SUFFIX, LONG_SUFFIX = range(8)
@@ -378,13 +381,24 @@ def encode_texts(docs: DataFrame, vocabulary_path: str, text: str = "text") -> D
     return docs.select(*(f.name for f in kept), text).mapInArrow(run, schema)
 
 
+def token_slices(batches: Iterator[pa.RecordBatch], ids: str) -> Iterator[pa.RecordBatch]:
+    """The batches cut into row ranges of about ``SLICE_TOKENS`` tokens; a longer row is a slice of its own."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        counts = pc.fill_null(pc.list_value_length(batch.column(ids)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        cuts = np.flatnonzero(np.diff((np.cumsum(counts) - counts) // SLICE_TOKENS)) + 1
+        for a, b in zip([0, *cuts], [*cuts, batch.num_rows]):
+            yield batch.slice(a, b - a)
+
+
 def decode_ids(encoded: DataFrame, vocabulary_path: str, ids: str = "ids") -> DataFrame:
     """``encoded`` with ``decoded`` (binary): the bytes of its tokens. Null ids decode to no bytes."""
     kept = _without(encoded.schema, "decoded")
     shared = encoded.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary_path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in token_slices(batches, ids):
             v, tokens = shared.value, batch.column(ids)
             data, ends = take_runs(v.data, v.offsets, tokens.flatten().to_numpy(zero_copy_only=False))
             counts = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(tokens), 0))])
