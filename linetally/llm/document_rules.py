@@ -17,6 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linetally.llm.columns import carrying_others
 from linetally.session import materialize
 from linetally.sources.tables import read_table
 
@@ -188,8 +189,9 @@ def quality_rules(docs: DataFrame, text: str = "text", host: str = "source", min
 
 
 def good_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that pass the quality rules, their texts without boilerplate lines."""
-    return quality_rules(docs, with_text=True).where("kept").withColumn("text", F.col("left_text")).select(*docs.columns)
+    """The rows of ``docs`` that pass the quality rules, their texts without boilerplate lines and all else as it is."""
+    return carrying_others(docs, ("text", "source"), lambda rows: (
+        quality_rules(rows, with_text=True).where("kept").withColumn("text", F.col("left_text"))))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linetally.llm.columns import carrying_others
 from linetally.operators.joins import checked_broadcast
 from linetally.session import materialize
 from linetally.sources.tables import read_table
@@ -61,8 +62,8 @@ def exact_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", w
 
 
 def distinct_texts(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay when every text is kept once."""
-    return exact_duplicates(docs, with_text=True).where("kept").select(*docs.columns)
+    """The rows of ``docs`` that stay when every text is kept once; all their columns stay as they are."""
+    return carrying_others(docs, ("doc_id", "text"), lambda rows: exact_duplicates(rows, with_text=True).where("kept"))
 
 
 def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -235,9 +235,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` with one document of each group of near duplicates, that of the smallest ``doc_id``."""
-    stay = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(stay, "doc_id", "left_semi").select(*docs.columns)
+    """The rows of ``docs`` with one document of each group of near duplicates, that of the smallest ``doc_id``.
+
+    Rows without a ``doc_id`` belong to no group and all stay.
+    """
+    keyed = docs.where("doc_id is not null")
+    stay = near_duplicates(keyed).where("doc_id = component_id").select("doc_id").distinct()
+    return keyed.join(stay, "doc_id", "left_semi").select(*docs.columns).unionByName(docs.where("doc_id is null"))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

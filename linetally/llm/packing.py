@@ -168,8 +168,12 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return packed(read_table(spark, data_dir, "documents", ("doc_id", "text")), tokenizer_dir)
 
 
+def packed_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """``pack`` with the vocabulary of a tokenizer folder: pieces with their token ``ids``."""
+    return pack(docs, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
+
+
 def packed(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """``pack`` with a checksum in place of the ids."""
-    pieces = pack(docs, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
-    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
-                         "sequence_id", "offset")
+    return packed_tokens(docs, tokenizer_dir).select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                                                      "sequence_id", "offset")

@@ -3,8 +3,9 @@
 The patterns always count. The field tags every word as the begin of a secret,
 inside one, or outside, from the shape of the word and its neighbours, the
 neighbouring words and how much of the file looks like code or keys. It is
-trained on words that the patterns mark in a bounded sample of documents, with
-the chance to recognise secrets whose announcement no pattern knows.
+trained on words that the patterns mark in a bounded sample of documents. Half
+of its lessons hide the words, so it also recognises secrets whose
+announcement no pattern knows by how their letters and digits mix.
 
 Decoding is exact Viterbi. A word whose score for "outside" exceeds the others
 by more than all transitions could win back is outside on every best path, so
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linetally.llm.arrays import hash_runs, lower_ascii, slices, text_buffer, word_spans
+from linetally.llm.columns import carrying_others
 from linetally.sources.tables import read_table
 
 # A value assigned to a telling name, a cloud access key, a long hex digest:
@@ -42,11 +44,21 @@ SPANS = T.ArrayType(T.StructType([T.StructField("kind", T.StringType()), T.Struc
 # many without.
 SAMPLE_DOCUMENTS = 1500
 STRETCH = 16  # words in a training sequence
+STRETCHES = 2  # at most so many sequences around matches, and so many elsewhere, from one text
+SEQUENCE_TYPES = (pa.int64(), pa.binary(), pa.binary())
 
 OUTSIDE, BEGIN, INSIDE = range(3)
 _HASHED = 1 << 12
 _SHAPES = 1 << 11
 
+# Feature numbers by kind: the word's shape, its beginning, the words around it,
+# their shapes, and the file. The last number of a neighbour's kind means none;
+# where words are hidden in training, all but the last two kinds have it.
+_SIZES = (_SHAPES + 1, _HASHED + 1, _HASHED + 1, _HASHED + 1, _SHAPES + 1, _SHAPES + 1, 16, 32)
+_STARTS = np.cumsum([0, *_SIZES[:-1]])
+KINDS_OF_FEATURES, FEATURES = len(_SIZES), sum(_SIZES)
+HIDDEN = {kind: int(_STARTS[kind]) + _SIZES[kind] - 1 for kind in range(6)}
+
 
 def pattern_spans(text: str) -> list[tuple[int, str, int]]:
     """(start, kind, end) of all pattern matches, leftmost and without overlap within a kind."""
@@ -56,6 +68,12 @@ def pattern_spans(text: str) -> list[tuple[int, str, int]]:
     return found
 
 
+def _secret_values(text: str) -> list[tuple[int, int]]:
+    """Start and end of what is secret in each match: an assignment's value without its name."""
+    return [m.span(group) for pattern, group, least in PATTERNS.values() for m in pattern.finditer(text)
+            if m.end(group) - m.start(group) >= least]
+
+
 def texts_to_search(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Texts in which a pattern can match at all: those with a colon or equals sign, AKIA, or 24 hex digits in a row."""
     hits = [np.flatnonzero((data == ord(":")) | (data == ord("=")))]
@@ -76,7 +94,7 @@ def word_features(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, texts:
     """Feature numbers of every word, one row per kind of feature."""
     n = len(starts)
     if not n:
-        return np.zeros((7, 0), np.int64)
+        return np.zeros((KINDS_OF_FEATURES, 0), np.int64)
     lengths = ends - starts
     kinds = _CLASS[data]
     edges = np.stack([starts, ends], 1).ravel()
@@ -84,6 +102,10 @@ def word_features(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, texts:
         edges = edges[:-1]
     upper, digit, sign = (np.add.reduceat((kinds == k).astype(np.int32), edges)[::2] for k in (1, 2, 3))
     lower = lengths - upper - digit - sign
+    turns = np.zeros(len(data), np.int32)
+    turns[1:] = ((kinds[1:] == 2) & (kinds[:-1] < 2)) | ((kinds[1:] < 2) & (kinds[:-1] == 2))
+    turns[starts] = 0
+    mixed = np.minimum(np.add.reduceat(turns, edges)[::2], 7) << 2 | np.minimum(lengths // 8, 2)
     size = np.minimum(np.log2(lengths + 1) * 2, 15).astype(np.int64)
     share = np.minimum(4 * digit // lengths, 3)
     shape = size << 7 | share << 5 | (lower > 0) << 4 | (upper > 1) << 3 | (digit > 0) << 2 | np.minimum(sign, 3)
@@ -104,12 +126,8 @@ def word_features(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, texts:
     counts = np.diff(texts)
     odd = np.add.reduceat(np.append((digit > 0) | (sign > 1), 0), texts[:-1]) * (counts > 0)
     file = np.repeat(np.minimum(16 * odd // np.maximum(counts, 1), 15), counts)
-    blocks = [shape, own, moved(word, 1, _HASHED), moved(word, -1, _HASHED), moved(shape, 1, _SHAPES), moved(shape, -1, _SHAPES), file]
-    sizes = np.cumsum([0, _SHAPES, _HASHED, _HASHED + 1, _HASHED + 1, _SHAPES + 1, _SHAPES + 1])
-    return np.stack(blocks) + sizes[:, None]
-
-
-FEATURES = _SHAPES * 3 + _HASHED * 3 + 4 + 16
+    blocks = [shape, own, moved(word, 1, _HASHED), moved(word, -1, _HASHED), moved(shape, 1, _SHAPES), moved(shape, -1, _SHAPES), file, mixed]
+    return np.stack(blocks) + _STARTS[:, None]
 
 
 class Field(NamedTuple):
@@ -117,7 +135,7 @@ class Field(NamedTuple):
     moves: np.ndarray  # tag, next tag
 
 
-def fit(features: np.ndarray, tags: np.ndarray, rounds: int = 120, rate: float = 0.15, decay: float = 1e-4) -> Field:
+def fit(features: np.ndarray, tags: np.ndarray, rounds: int = 120, rate: float = 0.4, decay: float = 1e-4) -> Field:
     """Maximum likelihood by gradient ascent over sequences of equal length.
 
     ``features`` is (kind, sequence, place), ``tags`` (sequence, place).
@@ -183,36 +201,75 @@ def tag_words(field: Field, features: np.ndarray, texts: np.ndarray) -> np.ndarr
     return tags
 
 
-def _sequences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Training sequences: stretches around every matched word and, as often, elsewhere."""
+def _hidden(features: np.ndarray) -> np.ndarray:
+    """``features`` with the words hidden: only the kind of file and how letters and digits mix are left."""
+    out = features.copy()
+    for kind, missing in HIDDEN.items():
+        out[kind] = missing
+    return out
+
+
+def _sequences(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Training sequences by text: features and tags of stretches around some matched words and elsewhere.
+
+    A stretch around a match comes twice, the second time with the words
+    hidden, so that the field must also tell a secret by its looks where
+    neither its beginning nor the word before it is known.
+    """
     data, offsets = text_buffer(texts)
     starts, ends, bounds = word_spans(data, offsets)
     features = word_features(data, starts, ends, bounds)
     tags = np.zeros(len(starts), np.int64)
-    for i, text in enumerate(texts.to_pylist()):
-        for start, _, end in pattern_spans(text or ""):
+    for i in texts_to_search(data, offsets).tolist():
+        text = texts[i].as_py() or ""
+        for start, end in _secret_values(text):
             a = offsets[i] + len(text[:start].encode())
             b = a + len(text[start:end].encode())
-            hit = np.flatnonzero((ends > a) & (starts < b)) if len(starts) < 1000 else np.arange(
-                np.searchsorted(ends, a, side="right"), np.searchsorted(starts, b))
-            tags[hit] = INSIDE
-            tags[hit[:1]] = BEGIN
-    usable = len(starts) - STRETCH
-    if usable <= 0:
-        return features[:, :0].reshape(len(features), 0, STRETCH), tags[:0].reshape(0, STRETCH)
-    near = np.clip(np.flatnonzero(tags == BEGIN) - STRETCH // 2, 0, usable)
-    plain = np.linspace(0, usable, 4 * len(near) + 400).astype(np.int64)
-    places = np.concatenate([near, plain])[:, None] + np.arange(STRETCH)
-    return features[:, places], tags[places]
+            first, last = np.searchsorted(ends, a, side="right"), np.searchsorted(starts, b)
+            tags[first:last] = INSIDE
+            tags[first:first + 1] = BEGIN
+    for i, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
+        usable = b - a - STRETCH
+        if usable < 0:
+            continue
+        matched = np.flatnonzero(tags[a:b] == BEGIN)
+        matched = matched[np.linspace(0, len(matched) - 1, min(len(matched), STRETCHES)).astype(np.int64)]
+        near = np.clip(matched - STRETCH // 2, 0, usable)
+        plain = np.linspace(0, usable, STRETCHES).astype(np.int64)
+        places = a + np.concatenate([near, plain])[:, None] + np.arange(STRETCH)
+        own = features[:, places]
+        yield i, np.concatenate([own, _hidden(own)], axis=1), np.concatenate([tags[places]] * 2)
 
 
 def train(docs: DataFrame, text: str = "text", key: str = "doc_id", bound: int = SAMPLE_DOCUMENTS) -> Field:
-    """Fit the field on at most ``2 * bound`` documents, chosen by a hash of their key."""
-    marked = F.col(text).rlike("(?i)" + ASSIGNED + "|AKIA[A-Z0-9]{16}|[0-9a-f]{24}")
-    sample = [docs.where(m & (F.char_length(text) < 20_000)).orderBy(F.xxhash64(key), F.xxhash64(text)).limit(bound).select(text).toArrow()
-              for m in (marked, ~marked)]
-    texts = pa.concat_tables(sample).column(0).combine_chunks()
-    return fit(*_sequences(texts))
+    """Fit the field on about ``bound`` documents with a pattern match and as many without, chosen by a hash.
+
+    Texts of any length take part, each with at most ``2 * STRETCHES``
+    stretches. Tasks cut them out, so no text reaches the driver. Equal rows
+    count as one.
+    """
+    marked = F.coalesce(F.col(text).rlike("(?i)" + ASSIGNED + "|AKIA[A-Z0-9]{16}|[0-9a-f]{24}"), F.lit(False))
+    hashed = docs.select(F.xxhash64(key, text).alias("h"), marked.alias("marked"), F.col(text).alias("text"))
+    lowest = [hashed.where(F.col("marked") == m).select("h").distinct().orderBy("h").limit(bound).agg(F.max("h")).first()[0] for m in (True, False)]
+    chosen = F.lit(False)
+    for m, last in zip((True, False), lowest):
+        if last is not None:
+            chosen |= (F.col("marked") == m) & (F.col("h") <= last)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            rows = [(batch.column("h")[i].as_py(), f.astype(np.int32).tobytes(), t.astype(np.int8).tobytes())
+                    for i, f, t in _sequences(batch.column("text"))]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), SEQUENCE_TYPES)] if rows
+                                             else [pa.array([], k) for k in SEQUENCE_TYPES], ["h", "features", "tags"])
+
+    cut = hashed.where(chosen).select("h", "text").mapInArrow(run, "h long, features binary, tags binary")
+    table = cut.groupBy("h").agg(F.first("features").alias("features"), F.first("tags").alias("tags")).toArrow().sort_by("h")
+    features = [np.frombuffer(f.as_py(), np.int32).reshape(KINDS_OF_FEATURES, -1, STRETCH) for f in table.column("features")]
+    tags = [np.frombuffer(t.as_py(), np.int8).reshape(-1, STRETCH) for t in table.column("tags")]
+    if not tags:
+        return fit(np.zeros((KINDS_OF_FEATURES, 0, STRETCH), np.int64), np.zeros((0, STRETCH), np.int64))
+    return fit(np.concatenate(features, axis=1), np.concatenate(tags).astype(np.int64))
 
 
 def find_secrets(docs: DataFrame, field: Field, text: str = "text") -> DataFrame:
@@ -257,19 +314,19 @@ def find_secrets(docs: DataFrame, field: Field, text: str = "text") -> DataFrame
     return docs.select(*(f.name for f in kept)).mapInArrow(run, T.StructType([*kept, T.StructField("secrets", SPANS)]))
 
 
-def redact_secrets(docs: DataFrame, mark: str = "[secret]", text: str = "text") -> DataFrame:
-    """``docs`` with every found secret replaced by ``mark``; no row is dropped."""
-    found = find_secrets(docs, train(docs))
+def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
+    """``docs`` with every found secret in ``text`` replaced by ``mark``; no row is dropped and no other column changes."""
+    field = train(docs)
     # From the first span to the last; spans that overlap are replaced as one.
     clean = F.aggregate(
         "secrets", F.struct(F.lit("").alias("text"), F.lit(0).alias("end")),
         lambda a, s: F.struct(
             F.when(s["start"] < a["end"], a["text"])
-            .otherwise(F.concat(a["text"], F.substring(text, a["end"] + 1, s["start"] - a["end"]), F.lit(mark))).alias("text"),
+            .otherwise(F.concat(a["text"], F.substring("text", a["end"] + 1, s["start"] - a["end"]), F.lit(mark))).alias("text"),
             F.greatest(a["end"], s["end"]).alias("end")),
-        lambda a: F.concat(a["text"], F.substring(text, a["end"] + 1, F.lit(2**31 - 1))))
-    clean = F.when(F.size("secrets") > 0, clean).otherwise(F.col(text))
-    return found.withColumn(text, clean).select(*docs.columns)
+        lambda a: F.concat(a["text"], F.substring("text", a["end"] + 1, F.lit(2**31 - 1))))
+    clean = F.when(F.size("secrets") > 0, clean).otherwise(F.col("text"))
+    return carrying_others(docs, ("text",), lambda rows: find_secrets(rows, field).withColumn("text", clean))
 
 
 def _count(kind: str) -> Column:
