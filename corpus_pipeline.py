@@ -34,8 +34,8 @@ def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents' tokens into training sequences."""
-    return packing.packed(docs)
+    """Pack the documents' tokens into training sequences; ``ids`` holds each piece's tokens as 32-bit integers."""
+    return packing.packed_tokens(docs)
 
 
 STAGES = [
