@@ -5,15 +5,16 @@ order, rare ones first, which is cut into fragments. To compare two documents,
 their n-grams in common are counted in each fragment separately and the counts
 summed per pair.
 
-Pairs to compare come from two steps, so that a large group of near copies
+Pairs to compare come from three steps, so that a large group of near copies
 never yields all its pairs:
 
 1. Documents with the same minimum under a hash are compared with one of them.
    That joins nearly all members of each group into one component.
 2. Two documents that similar must share an n-gram among the rarest fifth of
-   each (the prefix). Only pairs from different components are drawn from the
-   prefixes, so what is left is compared in full and no link between
-   components is missed.
+   each (the prefix). A few members of each component are compared with others
+   that share such an n-gram, which joins the rest of large groups.
+3. All pairs from different components are drawn from the prefixes and compared
+   in full, so no link between components is missed.
 
 Either way a pair is first held against a bitmap of each set: bit ``b`` tells
 whether an odd number of n-grams falls on ``b``. Each n-gram that only one of
@@ -24,7 +25,7 @@ the similarity leaves n-grams to differ in can't be similar.
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,7 @@ from pyspark.sql import functions as F
 from linetally.llm.arrays import hash_runs, lower_ascii, mix, slices, text_buffer, word_spans
 from linetally.operators.graph import component_centres
 from linetally.operators.joins import checked_broadcast
+from linetally.operators.ordering import top_n_per_group
 from linetally.session import discard, free_shuffles, materialize
 from linetally.sources.tables import read_table
 
@@ -45,6 +47,9 @@ HASHES = 3
 # and so the number of pairs compared, depends on them, never the result.
 CELLS = 1 << 20
 BITS = 1024
+FOLDED = 4
+# Members of a component that are compared with documents drawn by chance, in each round.
+TRIES = 8
 
 _SEEDS = [np.uint64(0xA0761D6478BD642F * (k + 1) % 2**64) for k in range(HASHES)]
 
@@ -190,6 +195,58 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame, key: str,
     return links
 
 
+def in_several_components(grams: DataFrame) -> DataFrame:
+    """The rows of ``grams`` (``gram``, ``component`` ...) whose n-gram occurs in more than one component."""
+    several = grams.groupBy("gram").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a <> b")
+    return grams.join(several.select("gram"), "gram", "left_semi")
+
+
+def join_by_chance(open_grams: DataFrame, compare: Callable[[DataFrame], DataFrame]) -> tuple[list[DataFrame], DataFrame]:
+    """Links found by comparing each component with a few documents that share an n-gram, and the n-grams still open.
+
+    Every n-gram draws one of its documents, with which ``TRIES`` members of
+    each other component are compared. In a large group of near copies most
+    documents are similar, so a few rounds make one component of it and its
+    pairs need not be drawn at all. Rounds end when one joins less than
+    2 % of the components; no link depends on them.
+    """
+    found = []
+    while True:
+        drawn = open_grams.groupBy("gram").agg(F.min_by(F.struct("node", "component"), F.xxhash64("gram", "node")).alias("hub"))
+        others = open_grams.join(drawn, "gram").where("component <> hub.component")
+        tried = top_n_per_group(others, ["component"], TRIES, [F.xxhash64("gram", "node", F.lit(len(found)))], "_try")
+        links = compare(tried.select(F.least("node", "hub.node").alias("lo"), F.greatest("node", "hub.node").alias("hi")).distinct())
+        found.append(links)
+        of = open_grams.select("node", "component").distinct()
+        joined = (links.join(of.toDF("lo", "a"), "lo").join(of.toDF("hi", "b"), "hi").where("a <> b")
+                  .select(F.least("a", "b").alias("lo"), F.greatest("a", "b").alias("hi")).distinct())
+        centres = materialize(component_centres(joined), "joined-components")
+        left = open_grams.join(centres.toDF("component", "_now"), "component", "left").withColumn(
+            "component", F.coalesce("_now", "component")).drop("_now")
+        before, open_before = of.select("component").distinct().count(), open_grams
+        open_grams = materialize(in_several_components(left), "open-prefixes")
+        discard(open_before)
+        if 50 * centres.count() < before or not before:
+            return found, open_grams
+
+
+def pairs_across(open_grams: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``lo``, ``hi``) of nodes that share an n-gram, lie in different components and may be similar.
+
+    Their sizes and bitmaps, folded to ``FOLDED`` integers, are compared in the join itself.
+    """
+    folded = [functools.reduce(lambda x, y: x.bitwiseXOR(y), [F.get("bits", i) for i in range(k, BITS // 64, FOLDED)]).alias(f"f{k}")
+              for k in range(FOLDED)]
+    rows = open_grams.join(sets.select("node", *folded), "node")
+    a, b = rows.alias("a"), rows.alias("b")
+    apart = functools.reduce(lambda x, y: x + y, [F.bit_count(F.col(f"a.f{k}").bitwiseXOR(F.col(f"b.f{k}"))) for k in range(FOLDED)])
+    total = F.col("a.n_shingles") + F.col("b.n_shingles")
+    return (a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.component") != F.col("b.component")) & (F.col("a.node") < F.col("b.node"))
+                   & (100 * F.least("a.n_shingles", "b.n_shingles") >= percent * F.greatest("a.n_shingles", "b.n_shingles"))
+                   & ((100 + percent) * apart <= (100 - percent) * total))
+            .select(F.col("a.node").alias("lo"), F.col("b.node").alias("hi")).distinct())
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
     """``key``, ``n_shingles`` and ``component_id`` for every row of ``docs``.
 
@@ -215,15 +272,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     nodes = sets.join(centres, "node", "left").select("node", "key", F.coalesce("component", "node").alias("component"))
     prefixes = materialize(full.join(nodes, ["node", "key"]).select("node", "component", "n_shingles", F.explode("prefix").alias("gram")),
                            "prefixes")
-    shared = (prefixes.groupBy("gram").agg(F.min("component").alias("a"), F.max("component").alias("b"))
-              .where("a <> b").select("gram"))
-    open_grams = materialize(prefixes.join(shared, "gram", "left_semi").distinct(), "open-prefixes")
+    open_grams = materialize(in_several_components(prefixes).distinct(), "open-prefixes")
     discard(prefixes)
-    a, b = open_grams.alias("a"), open_grams.alias("b")
-    across = (a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.component") != F.col("b.component")) & (F.col("a.node") < F.col("b.node"))
-                     & (100 * F.least("a.n_shingles", "b.n_shingles") >= percent * F.greatest("a.n_shingles", "b.n_shingles")))
-              .select(F.col("a.node").alias("lo"), F.col("b.node").alias("hi")).distinct())
-    more = similar_pairs(across, sets, docs, key, text, levels, percent)
+    compare = functools.partial(similar_pairs, sets=sets, docs=docs, key=key, text=text, levels=levels, percent=percent)
+    found, open_grams = join_by_chance(open_grams, compare)
+    more = functools.reduce(DataFrame.unionByName, found, compare(pairs_across(open_grams, sets, percent)))
     every = links.unionByName(centres.select(F.col("component").alias("lo"), F.col("node").alias("hi"))).unionByName(more).distinct()
     labels = nodes.select("node").join(component_centres(every), "node", "left").select(
         "node", F.coalesce("component", "node").alias("component"))
