@@ -46,6 +46,7 @@ HASHES = 3
 # N-gram frequencies are counted in so many cells. Only the order of n-grams,
 # and so the number of pairs compared, depends on them, never the result.
 CELLS = 1 << 20
+CELL_PARTS = 64  # summed side by side
 BITS = 1024
 FOLDED = 4
 # Members of a component that are compared with documents drawn by chance, in each round.
@@ -78,15 +79,23 @@ def grams(texts: pa.Array, size: int = GRAM_WORDS) -> tuple[np.ndarray, np.ndarr
 
 def gram_frequencies(docs: DataFrame, text: str) -> np.ndarray:
     """For each cell, the power of two of its n-grams' frequency: ``CELLS`` bytes in all."""
+    part = CELLS // CELL_PARTS
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.zeros(CELLS, np.int64)
         for batch in slices(batches, text):
             cells += np.bincount((grams(batch.column(text))[0] >> np.uint64(44)).astype(np.int64), minlength=CELLS)
-        yield pa.record_batch({"cells": pa.array([cells.tobytes()], pa.binary())})
+        yield pa.record_batch({"part": pa.array(range(CELL_PARTS), pa.int32()),
+                               "cells": pa.array([c.tobytes() for c in cells.reshape(CELL_PARTS, part)], pa.binary())})
+
+    def add(parts: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(c.as_py(), np.int64) for c in parts.column("cells"))
+        levels = np.minimum(np.log2(total + 1), 31).astype(np.uint8)
+        return pa.table({"part": parts.column("part").slice(0, 1), "levels": pa.array([levels.tobytes()], pa.binary())})
 
-    parts = docs.select(text).mapInArrow(count, "cells binary").rdd.map(lambda r: np.frombuffer(r[0], np.int64))
-    total = parts.treeReduce(np.add, 3) if parts.getNumPartitions() else np.zeros(CELLS)
-    return np.minimum(np.log2(total + 1), 31).astype(np.uint8)
+    found = (docs.select(text).mapInArrow(count, "part int, cells binary")
+             .groupBy("part").applyInArrow(add, "part int, levels binary").toArrow().sort_by("part"))
+    return np.frombuffer(b"".join(found.column("levels").to_pylist()) or bytes(CELLS), np.uint8)
 
 
 def ordered_sets(texts: pa.Array, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -237,7 +246,8 @@ def pairs_across(open_grams: DataFrame, sets: DataFrame, percent: int) -> DataFr
     """
     folded = [functools.reduce(lambda x, y: x.bitwiseXOR(y), [F.get("bits", i) for i in range(k, BITS // 64, FOLDED)]).alias(f"f{k}")
               for k in range(FOLDED)]
-    rows = open_grams.join(sets.select("node", *folded), "node")
+    by_node = open_grams.groupBy("node", "component", "n_shingles").agg(F.collect_list("gram").alias("grams"))
+    rows = by_node.join(sets.select("node", *folded), "node").withColumn("gram", F.explode("grams")).drop("grams")
     a, b = rows.alias("a"), rows.alias("b")
     apart = functools.reduce(lambda x, y: x + y, [F.bit_count(F.col(f"a.f{k}").bitwiseXOR(F.col(f"b.f{k}"))) for k in range(FOLDED)])
     total = F.col("a.n_shingles") + F.col("b.n_shingles")
