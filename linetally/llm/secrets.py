@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from linetally.llm.arrays import hash_runs, lower_ascii, slices, text_buffer, word_spans
 from linetally.llm.columns import carrying_others
+from linetally.operators.ordering import top_n_per_group
 from linetally.sources.tables import read_table
 
 # A value assigned to a telling name, a cloud access key, a long hex digest:
@@ -135,7 +136,7 @@ class Field(NamedTuple):
     moves: np.ndarray  # tag, next tag
 
 
-def fit(features: np.ndarray, tags: np.ndarray, rounds: int = 120, rate: float = 0.4, decay: float = 1e-4) -> Field:
+def fit(features: np.ndarray, tags: np.ndarray, rounds: int = 60, rate: float = 0.4, decay: float = 1e-4) -> Field:
     """Maximum likelihood by gradient ascent over sequences of equal length.
 
     ``features`` is (kind, sequence, place), ``tags`` (sequence, place).
@@ -250,11 +251,10 @@ def train(docs: DataFrame, text: str = "text", key: str = "doc_id", bound: int =
     """
     marked = F.coalesce(F.col(text).rlike("(?i)" + ASSIGNED + "|AKIA[A-Z0-9]{16}|[0-9a-f]{24}"), F.lit(False))
     hashed = docs.select(F.xxhash64(key, text).alias("h"), marked.alias("marked"), F.col(text).alias("text"))
-    lowest = [hashed.where(F.col("marked") == m).select("h").distinct().orderBy("h").limit(bound).agg(F.max("h")).first()[0] for m in (True, False)]
+    first = top_n_per_group(hashed.select("marked", "h").distinct(), ["marked"], bound, [F.col("h").asc()])
     chosen = F.lit(False)
-    for m, last in zip((True, False), lowest):
-        if last is not None:
-            chosen |= (F.col("marked") == m) & (F.col("h") <= last)
+    for row in first.groupBy("marked").agg(F.max("h").alias("last")).collect():  # at most two rows
+        chosen |= (F.col("marked") == row["marked"]) & (F.col("h") <= row["last"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
