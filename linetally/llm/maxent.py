@@ -7,11 +7,16 @@ The probability of a word given the words before it has three factors:
 - the word among all words of the slot, by their counts in the corpus.
 
 Class and slot depend on hash buckets: which word came before, which two words
-came before, and which word came two places before (a skip). The weights are
-trained by gradient steps that every task takes over its own documents, starting
-from common weights; the changes of all tasks are averaged, and further rounds
-start from there until documents set aside gain no more. Word counts come
-from all training documents and are joined, not shipped; only the counts of the
+came before, and which word came two places before (a skip). A bucket's weights
+are set by one update from zero, whose gradient needs no model: what follows the
+bucket in all training texts, held against what word frequencies alone would
+have follow it. How far to trust buckets that were seen as often is then learned
+by further gradient updates on training documents kept out of those counts. All
+gradients are sums over the tasks, so the model doesn't depend on how the texts
+are split.
+
+The number of buckets grows with the vocabulary. Word counts come from all
+training documents and are joined, not shipped; only the counts of the
 ``FREQUENT`` most frequent words are.
 """
 
@@ -33,17 +38,21 @@ from linetally.sources.tables import read_table
 
 CLASSES = 32
 SLOTS = 32
-BUCKETS = 1 << 13
 CONTEXTS = 3
 FREQUENT = 100_000
 SMOOTHING = 0.1
-RATE = 0.5
-# One in so many training documents only judges the weights. Rounds end when
-# one raises the judges' mean log-probability per token by less than this.
+# A bucket's counts are read as if it had been seen this much more often, followed as word frequencies have it.
+PRIOR = 40.0
+LEVELS = 24  # buckets seen about 2**k times share one trust
+# One in so many training documents is kept for learning trust. Updates end when
+# one raises these documents' mean log-probability per token by less than
+# LEAST_RISE, and after UPDATES at the latest: followers that never vary would
+# be trusted ever more.
 JUDGING = 64
-LEAST_RISE = 0.001
-MOMENTUM = 0.8  # share of the last round's change that the next one repeats
+LEAST_RISE = 0.002
+UPDATES = 8
 STEP_TOKENS = 1 << 15
+PARTS = 64  # the counts of all buckets are summed in so many parts, spread over tasks
 
 END = np.uint64(0x2545F4914F6CDD1D)  # the token that closes every text
 
@@ -54,8 +63,17 @@ class Tokens(NamedTuple):
     texts: np.ndarray  # offsets of each text
 
 
-def tokens(texts: pa.Array, contexts: bool = True) -> Tokens:
-    """Hashed words of every text, each closed by an end token."""
+def bucket_count(distinct: float) -> int:
+    """Buckets per kind of context for a vocabulary of ``distinct`` words: at most 16 times its root, a power of two.
+
+    The model is shipped to every task, so it must grow more slowly than the
+    text: a billion distinct words make about 200 MB of weights.
+    """
+    return 1 << int(np.log2(16 * np.sqrt(max(distinct, 1))))
+
+
+def tokens(texts: pa.Array, buckets: int = 0) -> Tokens:
+    """Hashed words of every text, each closed by an end token; with their contexts if ``buckets`` is given."""
     data, offsets = text_buffer(texts)
     starts, ends, bounds = word_spans(data, offsets)
     bounds = bounds + np.arange(len(bounds))
@@ -63,14 +81,14 @@ def tokens(texts: pa.Array, contexts: bool = True) -> Tokens:
     inner = np.ones(len(words), bool)
     inner[bounds[1:] - 1] = False
     words[inner] = hash_runs(lower_ascii(data), starts, ends)
-    if not contexts:
+    if not buckets:
         return Tokens(words, np.empty((CONTEXTS, 0), np.int32), bounds)
     before = np.concatenate([[END], words[:-1]])
     before[bounds[:-1][bounds[:-1] < len(words)]] = END
     earlier = np.concatenate([[END], before[:-1]])
     earlier[bounds[:-1][bounds[:-1] < len(words)]] = END
     keys = [mix(before + np.uint64(1)), mix(before * np.uint64(31) + earlier), mix(earlier + np.uint64(2))]
-    return Tokens(words, np.stack([(k >> np.uint64(40)).astype(np.int32) & (BUCKETS - 1) for k in keys]), bounds)
+    return Tokens(words, np.stack([(k >> np.uint64(40)).astype(np.int32) & (buckets - 1) for k in keys]), bounds)
 
 
 def places(words: np.ndarray) -> np.ndarray:
@@ -84,15 +102,20 @@ class Model(NamedTuple):
     class_bias: np.ndarray
     slot_bias: np.ndarray  # class, slot
 
+    @property
+    def buckets(self) -> int:
+        return self.class_weights.shape[1]
+
 
-def _in_class(contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    return (contexts * 37 + classes.astype(np.int32) * 1009) & (BUCKETS - 1)
+def _in_class(contexts: np.ndarray, classes: np.ndarray, buckets: int) -> np.ndarray:
+    """Slot buckets of contexts. Within one class, no two contexts share a bucket."""
+    return (contexts * 37 + classes.astype(np.int32) * 1009) & (buckets - 1)
 
 
-def _both(model: Model, contexts: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Unnormalised log-odds of the classes and of the slots in each token's class, and the slots' buckets."""
+def _both(model: Model, contexts: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unnormalised log-odds of the classes and of the slots in each token's class."""
     classes = place // SLOTS
-    inner = _in_class(contexts, classes)
+    inner = _in_class(contexts, classes, model.buckets)
     first = model.class_weights[0].take(contexts[0], axis=0)
     second = model.slot_weights[0].take(inner[0], axis=0)
     for k in range(1, CONTEXTS):
@@ -100,7 +123,7 @@ def _both(model: Model, contexts: np.ndarray, place: np.ndarray) -> tuple[np.nda
         second += model.slot_weights[k].take(inner[k], axis=0)
     first += model.class_bias
     second += model.slot_bias.take(classes, axis=0)
-    return first, second, inner
+    return first, second
 
 
 def log_places(model: Model, t: Tokens) -> np.ndarray:
@@ -109,107 +132,123 @@ def log_places(model: Model, t: Tokens) -> np.ndarray:
     out = np.empty(len(place))
     for a in range(0, len(place), STEP_TOKENS):
         at = slice(a, a + STEP_TOKENS)
-        first, second, _ = _both(model, t.contexts[:, at], place[at])
+        first, second = _both(model, t.contexts[:, at], place[at])
         rows = np.arange(len(first))
         out[at] = first[rows, place[at] // SLOTS] + second[rows, place[at] % SLOTS]
         out[at] -= np.log(np.exp(first, out=first).sum(1)) + np.log(np.exp(second, out=second).sum(1))
     return out
 
 
-def _climb(weights: np.ndarray, buckets: np.ndarray, change: np.ndarray, rate: float) -> None:
-    """Add each bucket's summed gradient, damped by the root of its tokens."""
-    order = np.argsort(buckets.astype(np.uint16), kind="stable")  # 16 bits are sorted by radix
-    own = buckets[order]
-    heads = np.flatnonzero(np.diff(own, prepend=-1))
-    sizes = np.diff(np.append(heads, len(own)))
-    weights[own[heads]] += rate * np.add.reduceat(change.take(order, axis=0), heads) / (sizes[:, None] + 20)
-
-
-def learn(model: Model, t: Tokens, rate: float) -> None:
-    """Gradient steps on the log-likelihood of ``t``, changing ``model``."""
+def follower_counts(docs: DataFrame, buckets: int, text: str) -> np.ndarray:
+    """How often each class, and each slot, follows each bucket: (class or slot, kind of context, bucket, which one)."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out = np.zeros((2, CONTEXTS, buckets * CLASSES), np.float32)
+        for batch in slices(batches, text):
+            t = tokens(batch.column(text), buckets)
+            classes, slots = np.divmod(places(t.words), SLOTS)
+            inner = _in_class(t.contexts, classes, buckets)
+            for k in range(CONTEXTS):
+                out[0, k] += np.bincount(t.contexts[k] * np.int64(CLASSES) + classes, minlength=out.shape[2])
+                out[1, k] += np.bincount(inner[k] * np.int64(SLOTS) + slots, minlength=out.shape[2])
+        yield pa.record_batch({"part": np.arange(PARTS), "counts": pa.array([x.tobytes() for x in out.reshape(PARTS, -1)], pa.binary())})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts")):
+                counts = np.frombuffer(counts.as_buffer(), np.float32)
+                sums[part] = sums[part] + counts if part in sums else counts.copy()
+        yield pa.record_batch({"part": pa.array(sums, pa.int64()), "counts": pa.array([x.tobytes() for x in sums.values()], pa.binary())})
+
+    schema = "part long, counts binary"
+    sums = docs.select(text).mapInArrow(count, schema).repartition("part").mapInArrow(add, schema).collect()
+    flat = np.frombuffer(b"".join(r["counts"] for r in sorted(sums)), np.float32) if sums else np.zeros(2 * CONTEXTS * buckets * CLASSES, np.float32)
+    return flat.reshape(2, CONTEXTS, buckets, CLASSES)
+
+
+def first_update(counts: np.ndarray, class_bias: np.ndarray, slot_bias: np.ndarray) -> Model:
+    """Weights by one update from zero: the log-ratio of observed followers to those that the biases expect."""
+    buckets = np.arange(counts.shape[2], dtype=np.int32)
+    expected = np.zeros_like(counts)
+    expected[0] = counts[0].sum(2, keepdims=True) * np.exp(class_bias)
+    for c in range(CLASSES):
+        expected[1][:, _in_class(buckets, np.array(c), len(buckets))] += counts[0][:, :, c:c + 1] * np.exp(slot_bias[c])
+    prior = (PRIOR * np.exp(class_bias), np.float32(PRIOR / SLOTS))
+    return Model(*(np.log((counts[i] + prior[i]) / (expected[i] + prior[i])) for i in (0, 1)), class_bias, slot_bias)
+
+
+def scaled(model: Model, levels: np.ndarray, trust: np.ndarray) -> Model:
+    """The model with every bucket's weights times the trust in buckets of its level."""
+    by_bucket = np.stack([[trust[i, k].take(levels[i, k]) for k in range(CONTEXTS)] for i in (0, 1)]).astype(np.float32)
+    return model._replace(class_weights=model.class_weights * by_bucket[0][:, :, None],
+                          slot_weights=model.slot_weights * by_bucket[1][:, :, None])
+
+
+def trust_gradient(model: Model, levels: np.ndarray, trust: np.ndarray, t: Tokens) -> tuple[np.ndarray, float]:
+    """First and second derivatives of the log-likelihood of ``t`` by every trust, and that log-likelihood."""
+    out, total = np.zeros((2, *trust.shape)), 0.0
     place = places(t.words)
     for a in range(0, len(place), STEP_TOKENS):
-        at = slice(a, a + STEP_TOKENS)
-        contexts = t.contexts[:, at]
-        first, second, inner = _both(model, contexts, place[at])
-        rows = np.arange(len(first))
-        for x in (first, second):  # from log-odds to what the target has more than its probability
-            np.exp(x, out=x)
-            x *= -1 / x.sum(1, keepdims=True)
-        first[rows, place[at] // SLOTS] += 1
-        second[rows, place[at] % SLOTS] += 1
-        for k in range(CONTEXTS):
-            _climb(model.class_weights[k], contexts[k], first, rate)
-            _climb(model.slot_weights[k], inner[k], second, rate)
-
-
-def likelihood(docs: DataFrame, model: Model, text: str) -> float | None:
-    """Mean log-probability of the classes and slots of all tokens of ``docs``; None without any."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text):
-            t = tokens(batch.column(text))
-            yield pa.record_batch({"log": [float(log_places(shared.value, t).sum())], "n": [len(t.words)]})
-
-    return docs.select(text).mapInArrow(judge, "log double, n long").agg(F.sum("log") / F.sum("n")).first()[0]
-
-
-def train(docs: DataFrame, place_counts: np.ndarray, text: str = "text", rate: float = RATE) -> Model:
-    """Train on ``docs`` until the likelihood of those set aside to judge it stops rising.
-
-    The biases start from ``place_counts``, so an untrained model is the
-    unigram model. If no document falls to the judging ones, as in tables of a
-    few rows, one round is made.
+        classes, slots = np.divmod(place[a:a + STEP_TOKENS], SLOTS)
+        contexts = t.contexts[:, a:a + STEP_TOKENS]
+        rows = np.arange(len(classes))
+        for i, weights, buckets, target, bias in (
+                (0, model.class_weights, contexts, classes, model.class_bias),
+                (1, model.slot_weights, _in_class(contexts, classes, model.buckets), slots, model.slot_bias.take(classes, axis=0))):
+            level = [levels[i, k].take(buckets[k]) for k in range(CONTEXTS)]
+            parts = [weights[k].take(buckets[k], axis=0) for k in range(CONTEXTS)]
+            odds = bias + sum(trust[i, k].take(level[k])[:, None] * parts[k] for k in range(CONTEXTS))
+            chance = np.exp(odds)
+            norm = chance.sum(1, keepdims=True)
+            chance /= norm
+            total += float((odds[rows, target] - np.log(norm[:, 0])).sum())
+            for k, part in enumerate(parts):
+                mean = (chance * part).sum(1)
+                out[0, i, k] += np.bincount(level[k], part[rows, target] - mean, LEVELS)
+                out[1, i, k] += np.bincount(level[k], (chance * part * part).sum(1) - mean * mean, LEVELS)
+    return out, total
+
+
+def train(docs: DataFrame, place_counts: np.ndarray, buckets: int, text: str = "text") -> Model:
+    """Train on ``docs``; ``place_counts`` has the tokens of every class and slot.
+
+    If no document falls to those kept for learning trust, as in tables of a
+    few rows, all buckets are trusted by half.
     """
     totals = place_counts.reshape(CLASSES, SLOTS) + 1.0
-    model = Model(np.zeros((CONTEXTS, BUCKETS, CLASSES), np.float32), np.zeros((CONTEXTS, BUCKETS, SLOTS), np.float32),
-                  np.log(totals.sum(1) / totals.sum()).astype(np.float32),
-                  np.log(totals / totals.sum(1, keepdims=True)).astype(np.float32))
     judging = F.coalesce(F.xxhash64(text) % JUDGING == 0, F.lit(False))
-    judges, docs = docs.where(judging), docs.where(~judging)
-    reached, change = likelihood(judges, model, text), 0.0
-    while True:
-        plain = not np.any(change)
-        change = MOMENTUM * change + mean_change(docs, model, text, rate)
-        trained = model._replace(class_weights=model.class_weights + change[0], slot_weights=model.slot_weights + change[1])
-        now = None if reached is None else likelihood(judges, trained, text)
-        if now is None:
-            return trained
-        risen = now >= reached + LEAST_RISE
-        if now > reached:
-            model, reached = trained, now
-        if not risen:
-            if plain:
-                return model
-            change = 0.0  # the repeated change may have gone too far, so only a round without one can be the last
-
-
-def mean_change(docs: DataFrame, model: Model, text: str, rate: float) -> np.ndarray:
-    """By how much the steps that every task takes from ``model`` change its class and slot weights, averaged by tokens."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, seen = Model(*(x.copy() for x in shared.value)), 0
-        for batch in slices(batches, text):
-            t = tokens(batch.column(text))
-            learn(own, t, rate)
-            seen += len(t.words)
-        change = [(x - y) * seen for x, y in zip(own[:2], shared.value[:2])]
-        yield pa.record_batch({"change": pa.array([np.stack(change).astype(np.float32).tobytes()], pa.binary()), "seen": [seen]})
-
-    parts = docs.select(text).mapInArrow(step, "change binary, seen long").rdd.map(lambda r: (np.frombuffer(r[0], np.float32), r[1]))
-    if not parts.getNumPartitions():
-        return np.zeros((2, *model.class_weights.shape), np.float32)
-    change, seen = parts.treeReduce(lambda a, b: (a[0] + b[0], a[1] + b[1]), 3)
-    return change.reshape(2, *model.class_weights.shape) / np.float32(max(seen, 1))
+    counts = follower_counts(docs.where(~judging), buckets, text)
+    model = first_update(counts, np.log(totals.sum(1) / totals.sum()).astype(np.float32),
+                         np.log(totals / totals.sum(1, keepdims=True)).astype(np.float32))
+    levels = np.minimum(np.log2(1 + counts.sum(3)), LEVELS - 1).astype(np.int8)
+    judges = materialize(docs.where(judging).select(text), "trust-texts")
+    shared = docs.sparkSession.sparkContext.broadcast((model, levels))
+    trust, best, reached = np.full((2, CONTEXTS, LEVELS), 0.5), None, -np.inf
+    for _ in range(UPDATES):
+        def derive(batches: Iterator[pa.RecordBatch], trust: np.ndarray = trust) -> Iterator[pa.RecordBatch]:
+            for batch in slices(batches, text):
+                t = tokens(batch.column(text), buckets)
+                derivatives, total = trust_gradient(*shared.value, trust, t)
+                values = np.concatenate([derivatives.ravel(), [total, len(t.words)]])
+                yield pa.record_batch({"cell": np.arange(len(values)), "value": values})
+
+        sums = dict(judges.mapInArrow(derive, "cell long, value double").groupBy("cell").agg(F.sum("value")).collect())
+        if not sums:
+            return scaled(model, levels, trust)
+        *derivatives, total, n = (sums[i] for i in range(len(sums)))
+        risen, best, reached = total / n - reached, *((trust, total / n) if total / n > reached else (best, reached))
+        if risen < LEAST_RISE:
+            break
+        slope, curve = np.reshape(derivatives, (2, *trust.shape))
+        trust = trust + slope / (CONTEXTS * curve + 10)  # the kinds of context move together, so each goes a part of the way
+    return scaled(model, levels, best)
 
 
 def word_counts(docs: DataFrame, text: str) -> DataFrame:
     """``word`` (a hash) and ``n`` for every token of ``docs``; each task counts before shuffling."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text):
-            words = np.sort(tokens(batch.column(text), contexts=False).words)
+            words = np.sort(tokens(batch.column(text)).words)
             heads = np.flatnonzero(np.concatenate([[True], words[1:] != words[:-1]]))
             yield pa.record_batch({"word": words[heads].view(np.int64), "n": np.diff(np.append(heads, len(words)))})
 
@@ -232,7 +271,7 @@ def score_texts(docs: DataFrame, training: DataFrame, text: str = "text") -> Dat
     by_place = {r["place"]: r for r in counts.groupBy(place).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).collect()}
     sums = np.array([[by_place[p][c] if p in by_place else 0 for p in range(CLASSES * SLOTS)] for c in ("n", "v")], np.float64)
     total, distinct = sums.sum(1)
-    model = train(training, sums[0], text)
+    model = train(training, sums[0], bucket_count(distinct), text)
     frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas().sort_values("word")
     shared = spark.sparkContext.broadcast((
         model, np.log10(sums[0] + SMOOTHING * (sums[1] + 1)), frequent["word"].to_numpy(np.int64), frequent["n"].to_numpy(np.float64)))
@@ -241,7 +280,7 @@ def score_texts(docs: DataFrame, training: DataFrame, text: str = "text") -> Dat
         learned, place_totals, known, known_counts = shared.value
         row = TaskContext.get().partitionId() << 40
         for batch in slices(batches, text):
-            t = tokens(batch.column(text))
+            t = tokens(batch.column(text), learned.buckets)
             part = log_places(learned, t) / np.log(10) - place_totals[places(t.words)]
             words = t.words.view(np.int64)
             at = np.minimum(np.searchsorted(known, words), max(len(known) - 1, 0))
