@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
 from helpers import duck, normalized
 from linetally.operators import learning as ml
+from linetally.plans import learning as plans
 from linetally.plans import weblog, workbooks
 
 MONDAY = 1_711_324_800  # 2024-03-25 00:00:00 UTC
@@ -28,6 +30,18 @@ def test_robot_scores_separate_clients_without_a_label(spark):
     assert all(r.is_robot == r.remote_addr.startswith("1.") == (r.robot_score >= 0.5) for r in scored)
 
 
+def test_robot_classifier_agrees_with_later_labels(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.1")
+    later = (spark.read.parquet(os.path.join(data_dir, "client_labels.parquet"))
+             .where("unix_seconds(labeled_at) >= 1711065600")  # 2024-03-22 UTC, where training labels end
+             .select("remote_addr", F.col("is_robot").alias("label")))
+    found = [(r.is_robot, r.label) for r in plans.robot_client_classifier(spark, data_dir).join(later, "remote_addr").collect()]
+    assert sum(a == b for a, b in found) >= 0.9 * len(found) > 0
+    called = [label for robot, label in found if robot]
+    assert sum(called) >= 0.7 * len(called)
+    assert sum(called) >= 0.2 * sum(label for _, label in found)
+
+
 def test_clusters_follow_behaviour(spark):
     found = {(r.remote_addr[0], r.cluster) for r in ml.clusters(_features(spark), k=2).collect()}
     assert len(found) == len({cluster for _, cluster in found}) == 2
