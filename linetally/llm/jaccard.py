@@ -29,7 +29,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linetally.llm.arrays import hash_runs, lower_ascii, mix, slices, text_buffer, word_spans
@@ -48,7 +48,11 @@ HASHES = 3
 CELLS = 1 << 20
 CELL_PARTS = 64  # summed side by side
 BITS = 1024
-FOLDED = 4
+FOLDED = 8
+# Pairs of up to so many n-grams in all are compared in all fragments at once; more would take much disk.
+GRAMS_AT_ONCE = 10_000_000
+# Prefixes are searched for shared n-grams in so many turns, so that only a part of them is shuffled at a time.
+TURNS = 3
 # Members of a component that are compared with documents drawn by chance, in each round.
 TRIES = 8
 
@@ -189,28 +193,44 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame, key: str,
                          .select(F.col("key").alias("_key")), "compared-documents")
     texts = docs.select(key, text).join(checked_broadcast(wanted), F.col(key) == F.col("_key"), "left_semi")
     fragmented = materialize(fragments(texts, text, levels), "gram-fragments")
+    size = pairs.agg(F.sum(F.col("n_lo") + F.col("n_hi"))).first()[0] or 0
+    at_once = FRAGMENTS if size <= GRAMS_AT_ONCE else 1
     overlaps = []
-    for fragment in range(FRAGMENTS):  # one at a time, so that only one fragment's shuffles are on disk
-        cut = fragmented.where(F.col("fragment") == fragment).dropDuplicates(["node"])
-        left = cut.select(F.col("node").alias("lo"), F.col("grams").alias("a"))
-        right = cut.select(F.col("node").alias("hi"), F.col("grams").alias("b"))
-        overlaps.append(materialize(pairs.join(left, "lo").join(right, "hi").select(
-            "lo", "hi", "n_lo", "n_hi", F.size(F.array_intersect("a", "b")).alias("common")), "fragment-overlaps"))
-        free_shuffles(docs.sparkSession)
-    common = functools.reduce(DataFrame.unionByName, overlaps).groupBy("lo", "hi", "n_lo", "n_hi").agg(F.sum("common").alias("common"))
+    for first in range(0, FRAGMENTS, at_once):
+        cut = fragmented.where(F.col("fragment").between(first, first + at_once - 1)).dropDuplicates(["node", "fragment"] if at_once > 1 else ["node"])
+        left = cut.select(F.col("node").alias("lo"), "fragment", F.col("grams").alias("a"))
+        right = cut.select(F.col("node").alias("hi"), "fragment", F.col("grams").alias("b"))
+        overlaps.append(pairs.join(left, "lo").join(right, ["hi", "fragment"] if at_once > 1 else "hi").select(
+            "lo", "hi", "n_lo", "n_hi", F.size(F.array_intersect("a", "b")).alias("common")))
+    written = []
+    if at_once < FRAGMENTS:  # only one fragment's shuffles are on disk
+        for overlap in overlaps:
+            written.append(materialize(overlap, "fragment-overlaps"))
+            free_shuffles(docs.sparkSession)
+    common = (functools.reduce(DataFrame.unionByName, written or overlaps).groupBy("lo", "hi", "n_lo", "n_hi")
+              .agg(F.sum("common").alias("common")))
     similar = common.where(100 * F.col("common") >= percent * (F.col("n_lo") + F.col("n_hi") - F.col("common"))).select("lo", "hi")
     links = materialize(similar, "links")
-    discard(pairs, wanted, fragmented, *overlaps)
+    discard(pairs, wanted, fragmented, *written)
     return links
 
 
 def in_several_components(grams: DataFrame) -> DataFrame:
     """The rows of ``grams`` (``gram``, ``component`` ...) whose n-gram occurs in more than one component."""
-    several = grams.groupBy("gram").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a <> b")
-    return grams.join(several.select("gram"), "gram", "left_semi")
+    same = Window.partitionBy("gram")
+    return (grams.withColumn("_a", F.min("component").over(same)).withColumn("_b", F.max("component").over(same))
+            .where("_a <> _b").drop("_a", "_b"))
 
 
-def join_by_chance(open_grams: DataFrame, compare: Callable[[DataFrame], DataFrame]) -> tuple[list[DataFrame], DataFrame]:
+def enough_left(a: str, b: str, percent: int) -> Column:
+    """Whether two sets can be similar if the first n-gram that they share is that of the rows ``a`` and ``b``.
+
+    ``rest`` counts a set's n-grams from that one on.
+    """
+    return (100 + percent) * F.least(f"{a}rest", f"{b}rest") >= percent * (F.col(f"{a}n_shingles") + F.col(f"{b}n_shingles"))
+
+
+def join_by_chance(open_grams: DataFrame, compare: Callable[[DataFrame], DataFrame], percent: int) -> tuple[list[DataFrame], DataFrame]:
     """Links found by comparing each component with a few documents that share an n-gram, and the n-grams still open.
 
     Every n-gram draws one of its documents, with which ``TRIES`` members of
@@ -221,8 +241,8 @@ def join_by_chance(open_grams: DataFrame, compare: Callable[[DataFrame], DataFra
     """
     found = []
     while True:
-        drawn = open_grams.groupBy("gram").agg(F.min_by(F.struct("node", "component"), F.xxhash64("gram", "node")).alias("hub"))
-        others = open_grams.join(drawn, "gram").where("component <> hub.component")
+        drawn = open_grams.groupBy("gram").agg(F.min_by(F.struct("node", "component", "n_shingles", "rest"), F.xxhash64("gram", "node")).alias("hub"))
+        others = open_grams.join(drawn, "gram").where((F.col("component") != F.col("hub.component")) & enough_left("", "hub.", percent))
         tried = top_n_per_group(others, ["component"], TRIES, [F.xxhash64("gram", "node", F.lit(len(found)))], "_try")
         links = compare(tried.select(F.least("node", "hub.node").alias("lo"), F.greatest("node", "hub.node").alias("hi")).distinct())
         found.append(links)
@@ -242,17 +262,18 @@ def join_by_chance(open_grams: DataFrame, compare: Callable[[DataFrame], DataFra
 def pairs_across(open_grams: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (``lo``, ``hi``) of nodes that share an n-gram, lie in different components and may be similar.
 
-    Their sizes and bitmaps, folded to ``FOLDED`` integers, are compared in the join itself.
+    Their bitmaps, folded to ``FOLDED`` integers, are compared in the join itself. A pair only counts where enough n-grams
+    are left in both sets, which holds at least at the first one that similar sets share.
     """
     folded = [functools.reduce(lambda x, y: x.bitwiseXOR(y), [F.get("bits", i) for i in range(k, BITS // 64, FOLDED)]).alias(f"f{k}")
               for k in range(FOLDED)]
-    by_node = open_grams.groupBy("node", "component", "n_shingles").agg(F.collect_list("gram").alias("grams"))
-    rows = by_node.join(sets.select("node", *folded), "node").withColumn("gram", F.explode("grams")).drop("grams")
+    by_node = open_grams.groupBy("node", "component", "n_shingles").agg(F.collect_list(F.struct("gram", "rest")).alias("grams"))
+    rows = by_node.join(sets.select("node", *folded), "node").select("*", F.inline("grams")).drop("grams")
     a, b = rows.alias("a"), rows.alias("b")
     apart = functools.reduce(lambda x, y: x + y, [F.bit_count(F.col(f"a.f{k}").bitwiseXOR(F.col(f"b.f{k}"))) for k in range(FOLDED)])
     total = F.col("a.n_shingles") + F.col("b.n_shingles")
     return (a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.component") != F.col("b.component")) & (F.col("a.node") < F.col("b.node"))
-                   & (100 * F.least("a.n_shingles", "b.n_shingles") >= percent * F.greatest("a.n_shingles", "b.n_shingles"))
+                   & enough_left("a.", "b.", percent)
                    & ((100 + percent) * apart <= (100 - percent) * total))
             .select(F.col("a.node").alias("lo"), F.col("b.node").alias("hi")).distinct())
 
@@ -280,12 +301,18 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
 
     # Only n-grams found in several components can lead to a new link.
     nodes = sets.join(centres, "node", "left").select("node", "key", F.coalesce("component", "node").alias("component"))
-    prefixes = materialize(full.join(nodes, ["node", "key"]).select("node", "component", "n_shingles", F.explode("prefix").alias("gram")),
-                           "prefixes")
-    open_grams = materialize(in_several_components(prefixes).distinct(), "open-prefixes")
-    discard(prefixes)
+    described_nodes = full.join(nodes, ["node", "key"])
+    turns = []
+    for turn in range(TURNS):
+        prefixes = (described_nodes.select("node", "component", "n_shingles", F.posexplode("prefix").alias("place", "gram"))
+                    .where(F.pmod("gram", F.lit(TURNS)) == turn)
+                    .select("node", "component", "n_shingles", (F.col("n_shingles") - F.col("place")).alias("rest"), "gram"))
+        turns.append(materialize(in_several_components(prefixes).distinct(), "open-prefixes"))
+        free_shuffles(spark)
+    open_grams = materialize(functools.reduce(DataFrame.unionByName, turns), "open-prefixes")
+    discard(*turns)
     compare = functools.partial(similar_pairs, sets=sets, docs=docs, key=key, text=text, levels=levels, percent=percent)
-    found, open_grams = join_by_chance(open_grams, compare)
+    found, open_grams = join_by_chance(open_grams, compare, percent)
     more = functools.reduce(DataFrame.unionByName, found, compare(pairs_across(open_grams, sets, percent)))
     every = links.unionByName(centres.select(F.col("component").alias("lo"), F.col("node").alias("hi"))).unionByName(more).distinct()
     labels = nodes.select("node").join(component_centres(every), "node", "left").select(
