@@ -236,21 +236,18 @@ def component_centres(links: DataFrame) -> DataFrame:
     star around its smallest id in a logarithmic number of rounds. Each round
     is a few aggregations and joins; the edge set is written to the checkpoint
     folder between rounds so lineage stays short and a lost executor recomputes
-    one round at most. A round that changes nothing ends them: edges are
-    distinct, so their number and the sum of their hashes tell.
+    one round at most. They end when all components are stars: no larger end
+    of an edge has another edge.
     """
-    def sign(edges: DataFrame) -> tuple:
-        return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("lo", "hi").cast("decimal(20,0)"))).first())
+    def all_stars(edges: DataFrame) -> bool:
+        ends = edges.select(F.col("hi").alias("node"), F.lit(1).alias("_up")).unionByName(
+            edges.select(F.col("lo").alias("node"), F.lit(0).alias("_up")))
+        return ends.groupBy("node").agg(F.sum("_up").alias("_ups"), F.count(F.lit(1)).alias("_all")).where("_ups > 0 and _all > 1").isEmpty()
 
     e = materialize(links.select("lo", "hi"), "component-edges")
-    before = sign(e)
-    while before[0]:
+    while not all_stars(e):
         e = materialize(_small_star(_large_star(e)), "component-edges")
-        after = sign(e)
-        if after == before:
-            break
-        before = after
-    return e.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("component"))
+    return e.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
 
 
 def _large_star(e: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from helpers import lines_df
 from linetally.operators import graph as g
+from linetally.session import materialize
 
 # A six-person sample graph and its known common-friend lists.
 SAMPLE = ["A B C D E F", "B A C D E", "C A B E", "D A B E", "E A B C D", "F A"]
@@ -100,6 +101,14 @@ def test_components_and_distances(spark):
     assert hops == {"1": 0, "2": 1, "10": 1, "3": 2, "11": 2, "12": 2, "4": 3}
 
 
+def test_components_that_are_stars_need_no_round(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(g, "materialize", lambda df, purpose: written.append(purpose) or materialize(df, purpose))
+    links = spark.createDataFrame([(1, 2), (1, 3), (4, 5)], "lo long, hi long")
+    assert sorted(map(tuple, g.component_centres(links).collect())) == [(2, 1), (3, 1), (5, 4)]
+    assert len(written) == 1
+
+
 def test_pagerank_against_power_iteration(spark):
     lines = _random_lines(seed=9, owners=25, ids=35, max_friends=6)
     e = sorted(_edges(lines))
