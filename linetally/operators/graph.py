@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -299,7 +300,8 @@ def pagerank(adj: DataFrame, damping: float = 0.85, tol: float = 1e-5, max_iter:
     """PageRank over distinct listings, dangling mass spread evenly.
 
     Ranks live in a table of one row per node; each iteration joins ranks to
-    out-edges, sums contributions per target (combined map-side, so a
+    out-edges, which stay where they are (ranks move to them, never whole
+    through Spark's driver as a broadcast), sums contributions per target (combined map-side, so a
     celebrity listed by many owners is summed by many tasks) and adds the
     teleport and dangling shares. Each written iteration keeps the previous
     rank beside the new one, so the largest relative change among ranks
@@ -317,19 +319,18 @@ def pagerank(adj: DataFrame, damping: float = 0.85, tol: float = 1e-5, max_iter:
     n, dangling_count = nodes.agg(F.count(F.lit(1)), F.count(F.when(F.col("_dangling"), True))).first()
     if n == 0:
         return spark.createDataFrame([], "person string, rank double")
-    links = materialize(e.join(outdeg, "owner"), "rank-links")
+    links = spread(materialize(e.join(outdeg, "owner"), "rank-links"), "owner").persist(StorageLevel.DISK_ONLY)
     ranks = materialize(nodes.select("person", "_dangling", F.lit(None).cast("double").alias("_old"),
                                      F.lit(1.0 / n).alias("rank")), "rank")
     dangling = dangling_count / n
     floor = 1.0 / (10 * n)
     for _ in range(max_iter):
-        contrib = (links.join(ranks.select(F.col("person").alias("owner"), "rank"), "owner")
+        contrib = (links.join(ranks.select(F.col("person").alias("owner"), "rank").hint("merge"), "owner")
                    .groupBy(F.col("friend").alias("person"))
                    .agg(F.sum(F.col("rank") / F.col("_out")).alias("_in")))
         base = (1.0 - damping) / n + damping * dangling / n
-        step = (nodes.join(contrib, "person", "left")
-                .join(ranks.select("person", F.col("rank").alias("_old")), "person")
-                .select("person", "_dangling", "_old",
+        step = (ranks.join(contrib.hint("merge"), "person", "left")
+                .select("person", "_dangling", F.col("rank").alias("_old"),
                         (F.lit(base) + damping * F.coalesce("_in", F.lit(0.0))).alias("rank")))
         ranks = materialize(step, "rank")
         change, dangling = ranks.agg(
@@ -339,6 +340,7 @@ def pagerank(adj: DataFrame, damping: float = 0.85, tol: float = 1e-5, max_iter:
             break
     else:
         raise RuntimeError(f"ranks still changed by {change} after {max_iter} rounds")
+    links.unpersist()
     return ranks.select("person", "rank")
 
 

@@ -109,6 +109,19 @@ def test_components_that_are_stars_need_no_round(spark, monkeypatch):
     assert len(written) == 1
 
 
+def test_pagerank_sends_no_ranks_through_the_driver(spark, monkeypatch):
+    plans = []
+
+    def planned(df, purpose):
+        if purpose == "rank":
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df, purpose)
+
+    monkeypatch.setattr(g, "materialize", planned)
+    g.pagerank(_adj(spark, SAMPLE), tol=0.1)
+    assert len(plans) > 1 and not any("Broadcast" in plan for plan in plans)
+
+
 def test_pagerank_against_power_iteration(spark):
     lines = _random_lines(seed=9, owners=25, ids=35, max_friends=6)
     e = sorted(_edges(lines))
