@@ -11,6 +11,7 @@ from helpers import duck, normalized
 from linetally.operators import learning as ml
 from linetally.plans import learning as plans
 from linetally.plans import weblog, workbooks
+from linetally.session import materialize
 
 MONDAY = 1_711_324_800  # 2024-03-25 00:00:00 UTC
 
@@ -42,6 +43,13 @@ def test_robot_classifier_agrees_with_later_labels(spark, data_root):
     assert sum(called) >= 0.2 * sum(label for _, label in found)
 
 
+def test_clusters_read_the_log_once(spark, sf001, monkeypatch):
+    written = []
+    monkeypatch.setattr(plans, "materialize", lambda df, purpose: written.append(purpose) or materialize(df, purpose))
+    plan = plans.visitor_clusters(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert written == ["client-features"] and "access_lines" not in plan
+
+
 def test_clusters_follow_behaviour(spark):
     found = {(r.remote_addr[0], r.cluster) for r in ml.clusters(_features(spark), k=2).collect()}
     assert len(found) == len({cluster for _, cluster in found}) == 2
