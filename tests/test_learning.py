@@ -43,6 +43,17 @@ def test_robot_classifier_agrees_with_later_labels(spark, data_root):
     assert sum(called) >= 0.2 * sum(label for _, label in found)
 
 
+def test_distinct_pages_and_agents_of_a_client_are_exact(spark):
+    # made-up log lines of four clients
+    lines = spark.range(4 * 3000).select(
+        F.lit("log").alias("file"), F.col("id").alias("offset"), F.lit(True).alias("complete"),
+        F.concat(F.lit("10.0.0."), F.col("id") % 4).alias("remote_addr"), F.concat(F.lit("/p"), "id").alias("request"),
+        F.lit(200).alias("status"), F.lit('"-"').alias("http_referer"), F.concat(F.lit("agent"), F.col("id") % 1000).alias("http_user_agent"),
+        F.lit('a - - [t +0000] "GET / HTTP/1.1" 200 5 "-" "x y"').alias("line"), F.timestamp_seconds(F.col("id") * 900).alias("instant"))
+    found = ml.client_features(lines).select("pages", F.round(F.expm1("log_agents")).alias("agents"), "hours_active_share").collect()
+    assert [tuple(r) for r in found] == [(3000, 250.0, 1.0)] * 4
+
+
 def test_clusters_read_the_log_once(spark, sf001, monkeypatch):
     written = []
     monkeypatch.setattr(plans, "materialize", lambda df, purpose: written.append(purpose) or materialize(df, purpose))
