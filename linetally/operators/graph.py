@@ -15,20 +15,30 @@ larger) pair rather than self-joins, which keeps every key small.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linetally.operators.joins import checked_broadcast
-from linetally.operators.ordering import top_n_per_group
+from linetally.operators.ordering import top_n_per_group, with_positions
 from linetally.operators.parsing import parse_lines
 from linetally.operators.partitioning import spread
 from linetally.session import materialize
 
 PAIR_BLOCK = 256
 
+# Suggestions are counted for so many friends of friends at a time, and a task gets about so many listings.
+HOPS_AT_ONCE = 1_000_000
+PART_LISTINGS = 20_000_000
+LAST = (1 << 32) - 1  # people's numbers take 32 bits
+SUGGESTIONS = pa.schema([("person", pa.int64()), ("suggestion", pa.int64()), ("score", pa.int64())])
+
 
 def adjacency(lines: DataFrame) -> DataFrame:
     """One row per non-blank line: file, offset, owner, friends (distinct, sorted)."""
@@ -363,17 +373,84 @@ def two_hops(listings: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
             .where(F.col("person") != F.col("suggestion")).select("person", "via", "suggestion"))
 
 
+def suggested(lists: pa.Table, others: pa.Table, k: int) -> pa.Table:
+    """The ``k`` best suggestions for each owner in ``lists``, among the people named in ``others``.
+
+    Both tables have an ``owner``, a ``part`` and the sorted ``friends`` of
+    that part. Suggestions are counted for some owners at a time, so memory
+    follows the lists and not the friends of friends.
+    """
+    def listings(table: pa.Table, shift: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        table = table.sort_by("owner").combine_chunks()
+        sizes = pc.list_value_length(table.column("friends")).to_numpy()
+        return np.repeat(table.column("owner").to_numpy() << shift, sizes), pc.list_flatten(table.column("friends")).to_numpy()
+
+    vias, named = listings(others)
+    owners, friends = listings(lists)
+    heads = np.flatnonzero(np.diff(owners, prepend=-1))
+    known = lists.filter(pc.equal(lists.column("part"), others.column("part")[0]))
+    known = np.concatenate([owners[heads] << 32 | owners[heads], np.bitwise_or(*listings(known, 32))])
+    known.sort()
+    starts = np.searchsorted(vias, friends)
+    sizes = np.searchsorted(vias, friends, "right") - starts
+    totals = np.concatenate([[0], np.cumsum(sizes)])
+    group = totals[heads] // HOPS_AT_ONCE
+    cuts = [*heads[np.flatnonzero(np.diff(group, prepend=-1))], len(owners)]
+    found = []
+    for a, b in zip(cuts, cuts[1:]):
+        places = np.repeat(starts[a:b] - totals[a:b], sizes[a:b]) + np.arange(totals[a], totals[b])
+        pairs = np.repeat(owners[a:b] << 32, sizes[a:b]) | named[places]
+        pairs.sort()
+        first = np.flatnonzero(np.diff(pairs, prepend=-1))
+        score, pairs = np.diff(first, append=len(pairs)), pairs[first]
+        listed = known[slice(*np.searchsorted(known, [owners[a] << 32, owners[b - 1] + 1 << 32]))]
+        at = np.searchsorted(pairs, listed)
+        inside = at < len(pairs)
+        score[at[inside][pairs[at[inside]] == listed[inside]]] = 0
+        pairs, score = pairs[score > 0], score[score > 0]
+        # Of two values, the larger has the higher score or, at the same score, the smaller suggestion.
+        values, people = score << 32 | (LAST - (pairs & LAST)), pairs >> 32
+        for _ in range(k):
+            if not len(values):
+                break
+            begin = np.flatnonzero(np.diff(people, prepend=-1))
+            best = np.maximum.reduceat(values, begin)
+            found.append(pa.table({"person": people[begin], "suggestion": LAST - (best & LAST), "score": best >> 32}))
+            rest = values != np.repeat(best, np.diff(begin, append=len(values)))
+            values, people = values[rest], people[rest]
+    return pa.concat_tables([SUGGESTIONS.empty_table(), *found])
+
+
 def recommendations(adj: DataFrame, k: int = 5) -> DataFrame:
     """Up to ``k`` ids per person that it does not list, scored by how many
     of its listed friends list them; ties by id.
 
-    Each (person, candidate) count is combined map-side right after the
-    two-hop join, and the per-person top-k is cut inside each map task
-    before the final shuffle.
+    People are numbered in the order of their ids and dealt into parts. A
+    task gets the lists of one part's people and, of everyone's lists, the
+    friends in one part. It counts all suggestions between the two and keeps
+    the best, so lists are shuffled and friends of friends never are.
     """
     e = materialize(edges(adj), "listings")
-    cand = two_hops(e).groupBy("person", "suggestion").agg(F.count(F.lit(1)).alias("score"))
-    fresh = cand.join(e.select(F.col("owner").alias("person"), F.col("friend").alias("suggestion")),
-                      ["person", "suggestion"], "left_anti")
-    top = top_n_per_group(fresh, ["person"], k, [F.col("score").desc(), F.col("suggestion").asc()])
-    return top.select("person", F.col("pos").cast("int"), "suggestion", "score")
+    ids = e.select(F.explode(F.array("owner", "friend")).alias("id")).distinct()
+    ids = materialize(with_positions(ids, [F.col("id")], pos_col="number"), "people")
+    n = e.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
+    parts = max(math.ceil(math.sqrt(int(n) if str(n).isdigit() else 200)), math.ceil(e.count() / PART_LISTINGS))
+    numbered = (e.join(ids.select(F.col("id").alias("owner"), F.col("number").alias("_owner")), "owner")
+                .join(ids.select(F.col("id").alias("friend"), F.col("number").alias("_friend")), "friend"))
+    lists = materialize(numbered.groupBy(F.col("_owner").alias("owner"), (F.col("_friend") % parts).alias("part"))
+                        .agg(F.array_sort(F.collect_list("_friend")).alias("friends")), "numbered-lists")
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long")))
+    own = lists.select("*", (F.col("owner") % parts).alias("_row"), every.alias("_column"))
+    others = lists.select("*", every.alias("_row"), F.col("part").alias("_column"))
+
+    def best(left: pa.Table, right: pa.Table) -> pa.Table:
+        return suggested(left, right, k) if left.num_rows and right.num_rows else SUGGESTIONS.empty_table()
+
+    cell = ("_row", "_column")
+    found = (spread(own, *cell).groupBy(*cell).cogroup(spread(others, *cell).groupBy(*cell))
+             .applyInArrow(best, "person long, suggestion long, score long"))
+    top = top_n_per_group(found, ["person"], k, [F.col("score").desc(), F.col("suggestion").asc()])
+    return (top.withColumnsRenamed({"person": "_person", "suggestion": "_suggestion"})
+            .join(ids.select(F.col("number").alias("_person"), F.col("id").alias("person")), "_person")
+            .join(ids.select(F.col("number").alias("_suggestion"), F.col("id").alias("suggestion")), "_suggestion")
+            .select("person", F.col("pos").cast("int"), "suggestion", "score"))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import collections
 import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from helpers import lines_df
@@ -150,6 +152,26 @@ def test_recommendations_rank_by_shared_friends(spark):
     assert got == [("p", 1, "q", 2), ("p", 2, "r", 1)]
 
 
+def test_recommendations_counted_in_parts_equal_brute_force(spark, monkeypatch):
+    rng = random.Random(3)
+    lists = {p: set(rng.sample(range(40), rng.choice((1, 4, 25)))) - {p} for p in range(0, 40, 2)}
+    want = []
+    for p, own in lists.items():
+        scores = collections.Counter(q for f in own for q in lists.get(f, ()) if q != p and q not in own)
+        best = sorted(scores.items(), key=lambda x: (-x[1], f"{x[0]:02}"))[:5]
+        want += [(f"{p:02}", i + 1, f"{q:02}", n) for i, (q, n) in enumerate(best)]
+    lines = [" ".join(f"{x:02}" for x in (p, *own)) for p, own in lists.items()]
+    got = g.recommendations(_adj(spark, lines)).select("person", "pos", "suggestion", "score").collect()
+    assert sorted(tuple(r) for r in got) == sorted(want)
+
+    # One task's work, a few friends of friends at a time.
+    monkeypatch.setattr(g, "HOPS_AT_ONCE", 7)
+    table = pa.table({"owner": list(lists), "part": [0] * len(lists),
+                      "friends": pa.array([sorted(own) for own in lists.values()], pa.list_(pa.int64()))})
+    rows = g.suggested(table, table, 5).to_pylist()
+    assert sorted((f"{r['person']:02}", f"{r['suggestion']:02}", r["score"]) for r in rows) == sorted((p, q, n) for p, _, q, n in want)
+
+
 def test_bucketed_member_pairs_equal_all_pairs(spark):
     rows = [(grp, str(m)) for grp in ("big", "small") for m in range(57 if grp == "big" else 3)] + [("one", "x")]
     df = spark.createDataFrame(rows, "grp string, member string")
