@@ -17,6 +17,9 @@ import pyarrow.compute as pc
 # its own.
 SLICE_BYTES = 4_000_000
 
+# The same where a task keeps dozens of bytes of numbers for each byte of text.
+SMALL_SLICE_BYTES = 1_000_000
+
 WHITE = b" \t\n\x0b\x0c\r"
 
 
@@ -30,13 +33,13 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The batches cut into row ranges whose texts take about ``SLICE_BYTES``."""
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches cut into row ranges whose texts take about ``size`` bytes."""
     for batch in batches:
         if not batch.num_rows:
             continue
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        group = (np.cumsum(sizes, dtype=np.int64) - sizes) // SLICE_BYTES
+        group = (np.cumsum(sizes, dtype=np.int64) - sizes) // size
         cuts = np.flatnonzero(np.diff(group)) + 1
         for a, b in zip([0, *cuts], [*cuts, batch.num_rows]):
             yield batch.slice(a, b - a)

@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linetally.llm.arrays import hash_runs, lower_ascii, mix, slices, text_buffer, word_spans
+from linetally.llm.arrays import SMALL_SLICE_BYTES, hash_runs, lower_ascii, mix, slices, text_buffer, word_spans
 from linetally.operators.graph import component_centres
 from linetally.operators.joins import checked_broadcast
 from linetally.operators.ordering import top_n_per_group
@@ -87,7 +87,7 @@ def gram_frequencies(docs: DataFrame, text: str) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.zeros(CELLS, np.int64)
-        for batch in slices(batches, text):
+        for batch in slices(batches, text, SMALL_SLICE_BYTES):
             cells += np.bincount((grams(batch.column(text))[0] >> np.uint64(44)).astype(np.int64), minlength=CELLS)
         yield pa.record_batch({"part": pa.array(range(CELL_PARTS), pa.int32()),
                                "cells": pa.array([c.tobytes() for c in cells.reshape(CELL_PARTS, part)], pa.binary())})
@@ -138,7 +138,7 @@ def odd_bits(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def describe_sets(docs: DataFrame, key: str, text: str, levels, percent: int) -> DataFrame:
     """Per document: ``n_shingles``, ``node`` (a hash of its set), ``minima``, ``bits`` and the ``prefix`` of its set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text):
+        for batch in slices(batches, text, SMALL_SLICE_BYTES):
             values, offsets = ordered_sets(batch.column(text), levels.value)
             sizes = np.diff(offsets)
             full = np.flatnonzero(sizes)
@@ -163,7 +163,7 @@ def describe_sets(docs: DataFrame, key: str, text: str, levels, percent: int) ->
 def fragments(docs: DataFrame, text: str, levels) -> DataFrame:
     """The sets of ``docs`` cut at fixed places of the global order: ``node``, ``fragment``, ``grams``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text):
+        for batch in slices(batches, text, SMALL_SLICE_BYTES):
             values, offsets = ordered_sets(batch.column(text), levels.value)
             part = (values >> np.uint64(55)).astype(np.int64) % FRAGMENTS
             owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linetally.llm.arrays import hash_runs, lower_ascii, slices, text_buffer, word_spans
+from linetally.llm.arrays import SMALL_SLICE_BYTES, hash_runs, lower_ascii, slices, text_buffer, word_spans
 from linetally.llm.columns import carrying_others
 from linetally.operators.ordering import top_n_per_group
 from linetally.sources.tables import read_table
@@ -257,7 +257,7 @@ def train(docs: DataFrame, text: str = "text", key: str = "doc_id", bound: int =
         chosen |= (F.col("marked") == row["marked"]) & (F.col("h") <= row["last"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, size=SMALL_SLICE_BYTES):
             rows = [(batch.column("h")[i].as_py(), f.astype(np.int32).tobytes(), t.astype(np.int8).tobytes())
                     for i, f, t in _sequences(batch.column("text"))]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), SEQUENCE_TYPES)] if rows
@@ -272,6 +272,14 @@ def train(docs: DataFrame, text: str = "text", key: str = "doc_id", bound: int =
     return fit(np.concatenate(features, axis=1), np.concatenate(tags).astype(np.int64))
 
 
+def tagged_slices(field: Field, batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[tuple]:
+    """The batches in slices, each with its bytes, its words and their tags; memory is bounded by the slice, not the batch."""
+    for batch in slices(batches, text, SMALL_SLICE_BYTES):
+        buffer = text_buffer(batch.column(text))
+        words = word_spans(*buffer)
+        yield batch, buffer, words, tag_words(field, word_features(buffer[0], *words), words[2])
+
+
 def find_secrets(docs: DataFrame, field: Field, text: str = "text") -> DataFrame:
     """``docs`` with ``secrets``: kind, start and end (code points, end exclusive) by start.
 
@@ -283,11 +291,8 @@ def find_secrets(docs: DataFrame, field: Field, text: str = "text") -> DataFrame
     spans_type = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text):
+        for batch, (data, offsets), (starts, ends, bounds), tags in tagged_slices(shared.value, batches, text):
             texts = batch.column(text)
-            data, offsets = text_buffer(texts)
-            starts, ends, bounds = word_spans(data, offsets)
-            tags = tag_words(shared.value, word_features(data, starts, ends, bounds), bounds)
             tagged = np.flatnonzero(tags)
             owner = np.searchsorted(bounds, tagged, side="right") - 1
             by_text: dict[int, list[tuple[int, int]]] = {}
