@@ -27,9 +27,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.llm.arrays import mix, slices, text_buffer
+from linetally.llm.arrays import SMALL_SLICE_BYTES, mix, slices, text_buffer
 from linetally.operators.joins import checked_broadcast
-from linetally.session import discard, materialize
+from linetally.session import discard, free_shuffles, materialize
 from linetally.sources.tables import read_table
 
 SPAN = 200
@@ -57,7 +57,7 @@ class Strings:
     """Hashes of substrings of a byte array, each in constant time."""
 
     def __init__(self, data: np.ndarray):
-        powers, self.inverse = _powers(max(1 << 23, 1 << (len(data) + SPAN).bit_length()))
+        powers, self.inverse = _powers(max(2 * SMALL_SLICE_BYTES, 1 << (len(data) + SPAN).bit_length()))
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_VALUES[data] * powers[:len(data)], out=self.sums[1:])
 
@@ -65,6 +65,13 @@ class Strings:
         return mix((self.sums[starts + length] - self.sums[starts]) * self.inverse[starts]).view(np.int64)
 
 
+def hashed_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, Strings]]:
+    """The batches in slices, each with its bytes, their offsets and hashes; memory is bounded by the slice, not the batch."""
+    for batch in slices(batches, "text", SMALL_SLICE_BYTES):
+        data, offsets = text_buffer(batch.column("text"))
+        yield batch, data, offsets, Strings(data)
+
+
 class Anchors(NamedTuple):
     place: np.ndarray
     first: np.ndarray  # first and last start of the strings that belong to it
@@ -106,9 +113,7 @@ def _lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 def anchor_contents(docs: DataFrame) -> DataFrame:
     """``row`` and ``contents``: a hash of the bytes that follow each anchor of its text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            data, offsets = text_buffer(batch.column("text"))
-            strings = Strings(data)
+        for batch, data, offsets, strings in hashed_slices(batches):
             a = find_anchors(data, offsets, strings)
             yield pa.RecordBatch.from_arrays([batch.column("row"), _lists(strings.hashes(a.place, _AFTER), a.texts)],
                                              ["row", "contents"])
@@ -119,9 +124,7 @@ def anchor_contents(docs: DataFrame) -> DataFrame:
 def anchor_ranges(texts: DataFrame) -> DataFrame:
     """First and last string of the listed ``anchors`` (numbers within their text) of every row."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            data, offsets = text_buffer(batch.column("text"))
-            strings = Strings(data)
+        for batch, data, offsets, strings in hashed_slices(batches):
             a = find_anchors(data, offsets, strings)
             listed = batch.column("anchors")
             owner = np.repeat(np.arange(len(listed)), np.diff(listed.offsets.to_numpy()))
@@ -140,9 +143,7 @@ def anchor_ranges(texts: DataFrame) -> DataFrame:
 def every_string(texts: DataFrame) -> DataFrame:
     """``row``, ``start`` and ``string`` (a hash) for all starts in the listed ``ranges`` of every row."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            data, offsets = text_buffer(batch.column("text"))
-            strings = Strings(data)
+        for batch, data, offsets, strings in hashed_slices(batches):
             listed = batch.column("ranges")
             owner = np.repeat(np.arange(len(listed)), np.diff(listed.offsets.to_numpy()))
             first, last = (listed.flatten().field(k).to_numpy().astype(np.int64) for k in (0, 1))
@@ -160,7 +161,7 @@ def every_string(texts: DataFrame) -> DataFrame:
 def cut_spans(texts: DataFrame) -> DataFrame:
     """Remove ``SPAN`` bytes from each of ``starts``: ``row``, ``kept_text`` (binary), ``n_removed`` and ``n_spans``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SMALL_SLICE_BYTES):
             data, offsets = text_buffer(batch.column("text"))
             kept, removed, spans = [], [], []
             for i, starts in enumerate(batch.column("starts")):
@@ -217,9 +218,13 @@ def repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_id")
     looked_up = (marked.where("edge").select("row", "first", "last").unionByName(stand_ins)
                  .groupBy("row").agg(F.collect_set(F.struct("first", "last")).alias("ranges")))
     strings = materialize(every_string(texts.join(looked_up, "row")), "edge-strings")
-    starts = (strings.join(_repeated(strings, "string"), "string", "left_semi").select("row", "start")
-              .unionByName(marked.where("not edge").select("row", F.explode(F.array("first", "last")).alias("start")))
-              .groupBy("row").agg(F.collect_set("start").alias("starts")))
+    free_shuffles(docs.sparkSession)
+    found = materialize(_repeated(strings, "string"), "repeated-strings")
+    free_shuffles(docs.sparkSession)
+    starts = materialize(strings.join(found, "string", "left_semi").select("row", "start")
+                         .unionByName(marked.where("not edge").select("row", F.explode(F.array("first", "last")).alias("start")))
+                         .groupBy("row").agg(F.collect_set("start").alias("starts")), "repeat-starts")
+    discard(strings, found, marked)
     left = cut_spans(texts.dropDuplicates(["row"]).join(starts, "row"))
     return docs, left
 
