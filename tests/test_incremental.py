@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import re
+
 from pyspark.sql import functions as F
 
 from helpers import normalized
 from linetally.operators import weblog as wl
+from linetally.operators.batches import Ledger, merge_delivery
 from linetally.plans.incremental import ingest_access_log, upsert_hourly_hits
 from linetally.sources.tables import read_access_lines
 
@@ -54,3 +58,34 @@ def test_late_and_repeated_deliveries_merge(spark, sf001, tmp_path):
         parsed = wl.parse_access_log(received.select("file", "offset", "line"))
         assert normalized(hours.collect()) == normalized(wl.hits_by(parsed, "hour").collect())
         assert normalized(table.collect()) == normalized(wl.access_log_table(parsed).select(*table.columns).collect())
+
+
+def _delivery(spark, rows):
+    """Made-up log lines from (file, offset, day of March on which they arrived or None)."""
+    line = '10.0.0.1 - - [04/Mar/2024:10:00:00 +0000] "GET /p HTTP/1.1" 200 5 "-" "Mozilla/5.0 (X11)"'
+    rows = [(file, offset, day and dt.datetime(2024, 3, day, 12, tzinfo=dt.timezone.utc), line) for file, offset, day in rows]
+    return spark.createDataFrame(rows, "file string, offset bigint, received_at timestamp, line string").coalesce(1)
+
+
+def test_each_day_reads_only_its_own_part_of_a_delivery(spark, tmp_path):
+    _delivery(spark, [("a", i, 4 + i % 3) for i in range(9)]).write.parquet(f"{tmp_path}/lines")
+    lines, plans = spark.read.parquet(f"{tmp_path}/lines"), {}
+    ledger = Ledger(spark, str(tmp_path / "state"))
+
+    def step(new, day, attempt, before):
+        plans[day] = new._jdf.queryExecution().executedPlan().toString()
+        ledger.add(new.select("file", "offset"), attempt)
+
+    merge_delivery(ledger, lines, lines, step)
+    assert len(plans) == 3
+    for day, plan in plans.items():
+        assert re.search(rf"PartitionFilters: \[[^]]*arrival_day#\d+ = {day}", plan) and f"{tmp_path}/lines" not in plan
+
+
+def test_lines_without_a_key_or_arrival(spark, tmp_path):
+    # a line without file or offset equals no other: it counts once on each day; one that never arrived doesn't count
+    lines = _delivery(spark, [("a", 1, 4), ("a", 1, 4), ("a", 1, 5), (None, 1, 4), (None, 1, 4), (None, 1, 5), ("a", None, 5), ("b", 2, None)])
+    table = ingest_access_log(spark, lines, str(tmp_path / "table"))
+    assert normalized(table.select("file", "offset").collect()) == [(None, 1), (None, 1), ("a", None), ("a", 1)]
+    assert upsert_hourly_hits(spark, lines, str(tmp_path / "hours")).first().hits == 4
+    assert ingest_access_log(spark, lines.where("received_at IS NULL"), str(tmp_path / "none")).count() == 0
