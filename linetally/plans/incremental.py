hourly_hits_upsert: keep only what is counted when a delivery is split

Symptom: hourly_hits_upsert copied whole log lines by day, though it counts only their hours.
Evidence: before deliveries were split by day, it read 9,850,401 rows for 116,119 lines (0.01 GB), in 354 stages and 39.8 CPU seconds.
Fix: lines are parsed once, and only file, offset, arrival and hour of valid lines go into the copy by day. Copies of a line are dropped before the lookup of stored lines again, as the other order kept two hash tables in one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1324 -> 982 s, shuffle 1.62 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 16.37 -> 1.77 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 571 -> 554 MB; at 6 GB of input CPU 4160 -> 3223 s, shuffle 11.39 -> 12.18 GB, spill 0.00 -> 0.00 GB, read 97.91 -> 10.43 GB, longest task 6 -> 17 s, peak JVM execution memory of a task 503 -> 604 MB; with hot keys, at 1 GB of input CPU 1159 -> 948 s, shuffle 1.62 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 16.37 -> 1.77 GB, longest task 3 -> 10 s, peak JVM execution memory of a task 571 -> 554 MB.

@@ -28,16 +28,17 @@ def _merge_hours(ledger: Ledger, lines: DataFrame, max_batches: int | None) -> l
     it changed lie apart, with their hits before it. The table and its
     changes are thus committed as one.
     """
-    def step(new: DataFrame, day: dt.date, attempt: str, before: list[str]) -> None:
-        parsed = wl.parse_access_log(new.select("file", "offset", "line"))
-        ledger.add(one_per_key(parsed.where("valid").select("file", "offset", "hour")), attempt)
+    valid = wl.parse_access_log(lines, extra=("received_at",)).where("valid").select("file", "offset", "received_at", "hour")
+
+    def step(batch: DataFrame, day: dt.date, attempt: str, before: list[str], buckets: list[int]) -> None:
+        ledger.add(one_per_key(batch.select("file", "offset", "hour")), attempt, before, buckets)
         delta = ledger.read("added", "hour string", [attempt]).groupBy("hour").agg(F.count(F.lit(1)).alias("hits"), F.lit(0).cast("bigint").alias("hits_before"))
         stored = ledger.read("hours", HITS_SCHEMA, before[-1:]).select("hour", "hits", F.col("hits").alias("hits_before"))
         merged = stored.unionByName(delta).groupBy("hour").agg(F.sum("hits").alias("hits"), F.sum("hits_before").alias("hits_before"))
         (merged.select("*", F.lit(day).alias("delivered_on"), (F.col("hits") > F.col("hits_before")).alias("changed"))
          .write.partitionBy("changed").parquet(ledger.path("hours", attempt)))
 
-    return merge_delivery(ledger, lines, lines, step, max_batches)
+    return merge_delivery(ledger, lines, valid, step, max_batches)
 
 
 def upsert_hourly_hits(spark: SparkSession, lines: DataFrame, state_dir: str,
@@ -69,8 +70,8 @@ def ingest_access_log(spark: SparkSession, lines: DataFrame, state_dir: str,
     records = wl.parse_access_log(lines, extra=("received_at",)).select("received_at", *wl.RECORD_COLUMNS)
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in wl.access_log_table(records).schema)
 
-    def step(new: DataFrame, day: dt.date, attempt: str, before: list[str]) -> None:
-        ledger.add(wl.access_log_table(new), attempt)
+    def step(batch: DataFrame, day: dt.date, attempt: str, before: list[str], buckets: list[int]) -> None:
+        ledger.add(wl.access_log_table(batch), attempt, before, buckets)
 
     return ledger.read("added", schema, merge_delivery(ledger, lines, records, step, max_batches))
 

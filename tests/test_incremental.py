@@ -72,9 +72,9 @@ def test_each_day_reads_only_its_own_part_of_a_delivery(spark, tmp_path):
     lines, plans = spark.read.parquet(f"{tmp_path}/lines"), {}
     ledger = Ledger(spark, str(tmp_path / "state"))
 
-    def step(new, day, attempt, before):
-        plans[day] = new._jdf.queryExecution().executedPlan().toString()
-        ledger.add(new.select("file", "offset"), attempt)
+    def step(batch, day, attempt, before, buckets):
+        plans[day] = batch._jdf.queryExecution().executedPlan().toString()
+        ledger.add(batch.select("file", "offset"), attempt, before, buckets)
 
     merge_delivery(ledger, lines, lines, step)
     assert len(plans) == 3
